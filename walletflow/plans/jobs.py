@@ -289,3 +289,42 @@ def fact_upsert_by_date(spark, tables_dir):
     messages = transaction_messages(spark, tables_dir)
     upsert_by_date(wh, fact_rows(checked_messages(messages), replay_stamp(messages)))
     return wh.table(FACTS_BY_DATE)
+
+
+# ---------------------------------------------------------------- test data
+def generate_transactions(spark, tables_dir, n: int = 100_000, seed: int = 42):
+    """Synthetic transactions, anchored at the newest arrival of the dump."""
+    from walletflow.sources import generate
+    anchor = generate.latest_arrival(transaction_messages(spark, tables_dir))
+    return generate.generate_transactions(spark, n, seed, anchor)
+
+
+def generate_user_activity(spark, tables_dir, n: int = 200_000, seed: int = 42):
+    """Synthetic user activity, anchored at the newest arrival of the activity dump."""
+    from walletflow.sources import generate
+    anchor = generate.latest_arrival(table(spark, tables_dir, "activity_messages"))
+    return generate.generate_user_activity(spark, n, seed, anchor)
+
+
+def publish_test_data(spark, tables_dir, transactions: int = 500, activities: int = 1000, seed: int = 42):
+    """Generate one scheduled run's worth of records and publish them after
+    the existing offsets of both topics, into fresh dump folders."""
+    from walletflow.sources import generate
+    txn_dump = transaction_messages(spark, tables_dir)
+    act_dump = table(spark, tables_dir, "activity_messages")
+    txns = generate.generate_transactions(spark, transactions, seed, generate.latest_arrival(txn_dump), with_id=True)
+    acts = generate.generate_user_activity(spark, activities, seed, generate.latest_arrival(act_dump), with_id=True)
+    return generate.publish_test_data(spark, txns, acts, txn_dump, act_dump, work_folder(spark, "published"))
+
+
+# ---------------------------------------------------------------- activity
+def activity_ingest(spark, tables_dir):
+    """Land the activity topic: quarantine bad messages, keep the newest good
+    message per activity."""
+    from walletflow.operators.activity import checked_activities, latest_activities, quarantined
+    wh = fresh_warehouse(spark, "activity")
+    wh.create_namespace()
+    checked = checked_activities(table(spark, tables_dir, "activity_messages")).checkpoint()
+    quarantined(checked).write.saveAsTable(f"{wh.database}.activity_quarantine")
+    latest_activities(checked).write.saveAsTable(f"{wh.database}.user_activity")
+    return wh.table("user_activity")
