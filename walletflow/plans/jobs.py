@@ -328,3 +328,62 @@ def activity_ingest(spark, tables_dir):
     quarantined(checked).write.saveAsTable(f"{wh.database}.activity_quarantine")
     latest_activities(checked).write.saveAsTable(f"{wh.database}.user_activity")
     return wh.table("user_activity")
+
+
+# ---------------------------------------------------------------- streaming
+def _txn_stream(spark, tables_dir):
+    from walletflow.streaming.loads import message_stream
+    return message_stream(spark, tables_dir, "txn_messages*", max_files_per_trigger=1)
+
+
+def _stream_into_copy(spark, tables_dir, label, after=None):
+    from walletflow.streaming.loads import incremental_load
+    wh = Warehouse.working_copy(spark, tables_dir, label)
+    query = incremental_load(wh, _txn_stream(spark, tables_dir), work_folder(spark, f"{label}-checkpoint"), after)
+    query.awaitTermination()
+    return wh
+
+
+def incremental_etl(spark, tables_dir):
+    """Stream the transaction topic into a working copy of the warehouse,
+    refreshing the report views after every micro-batch."""
+    def refresh(wh):
+        reports.register_views(spark, wh.name(FACTS), wh.name(CALENDAR))
+    return _stream_into_copy(spark, tables_dir, "stream-etl", refresh).facts()
+
+
+def _report_table(report, name):
+    def write(wh):
+        report(wh).write.mode("overwrite").saveAsTable(f"{wh.database}.{name}")
+    return write
+
+
+def streaming_daily_volume(spark, tables_dir):
+    """Keep a daily completed-volume table current while messages stream in."""
+    wh = _stream_into_copy(spark, tables_dir, "stream-daily", _report_table(
+        lambda w: reports.daily_transaction_volume(w.facts(), w.calendar()), "daily_volume"))
+    return reports.daily_transaction_volume(wh.facts(), wh.calendar())
+
+
+def streaming_user_summary(spark, tables_dir):
+    """Keep the per-account summary table current while messages stream in."""
+    wh = _stream_into_copy(spark, tables_dir, "stream-users", _report_table(
+        lambda w: reports.user_transaction_summary(w.facts()), "user_summary"))
+    return wh.table("user_summary")
+
+
+def streaming_flag_alerts(spark, tables_dir):
+    """Alert once per good message that trips the suspicious-payment rule."""
+    from walletflow.streaming.loads import flag_alerts
+    folder = work_folder(spark, "alerts")
+    flag_alerts(_txn_stream(spark, tables_dir), folder, work_folder(spark, "alerts-checkpoint")).awaitTermination()
+    return spark.read.parquet(folder)
+
+
+def activity_stream_ingest(spark, tables_dir):
+    """Stream the activity topic into the activity table."""
+    from walletflow.streaming.loads import ACTIVITY, activity_load, message_stream
+    wh = fresh_warehouse(spark, "stream-activity")
+    stream = message_stream(spark, tables_dir, "activity_messages*", max_files_per_trigger=1)
+    activity_load(wh, stream, work_folder(spark, "stream-activity-checkpoint")).awaitTermination()
+    return wh.table(ACTIVITY)

@@ -142,7 +142,7 @@ class Warehouse:
                      tables=(FACTS, CALENDAR)) -> "Warehouse":
         """A fresh warehouse under the shared folder, loaded from the Parquet
         tables ``{tables_dir}/{name}.parquet``; the files are only read."""
-        wh = cls(spark, f"wf_{label}_{uuid.uuid4().hex[:10]}", work_folder(spark, label))
+        wh = cls(spark, f"wf_{label.replace('-', '_')}_{uuid.uuid4().hex[:10]}", work_folder(spark, label))
         wh.init()
         for table in tables:
             columns = WAREHOUSE_TABLES[table]
