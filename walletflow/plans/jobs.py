@@ -45,7 +45,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "txn_messages")
+    return topics.read_dump(spark, f"{tables_dir}/txn_messages.parquet")
+
+
+def activity_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.read_dump(spark, f"{tables_dir}/activity_messages.parquet")
 
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +233,7 @@ def message_lateness(spark, tables_dir):
 
 def offset_gaps(spark, tables_dir):
     return topic_health.offset_gaps(transaction_messages(spark, tables_dir),
-                                    table(spark, tables_dir, "activity_messages"))
+                                    activity_messages(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
@@ -302,7 +306,7 @@ def generate_transactions(spark, tables_dir, n: int = 100_000, seed: int = 42):
 def generate_user_activity(spark, tables_dir, n: int = 200_000, seed: int = 42):
     """Synthetic user activity, anchored at the newest arrival of the activity dump."""
     from walletflow.sources import generate
-    anchor = generate.latest_arrival(table(spark, tables_dir, "activity_messages"))
+    anchor = generate.latest_arrival(activity_messages(spark, tables_dir))
     return generate.generate_user_activity(spark, n, seed, anchor)
 
 
@@ -311,7 +315,7 @@ def publish_test_data(spark, tables_dir, transactions: int = 500, activities: in
     the existing offsets of both topics, into fresh dump folders."""
     from walletflow.sources import generate
     txn_dump = transaction_messages(spark, tables_dir)
-    act_dump = table(spark, tables_dir, "activity_messages")
+    act_dump = activity_messages(spark, tables_dir)
     txns = generate.generate_transactions(spark, transactions, seed, generate.latest_arrival(txn_dump), with_id=True)
     acts = generate.generate_user_activity(spark, activities, seed, generate.latest_arrival(act_dump), with_id=True)
     return generate.publish_test_data(spark, txns, acts, txn_dump, act_dump, work_folder(spark, "published"))
@@ -324,7 +328,7 @@ def activity_ingest(spark, tables_dir):
     from walletflow.operators.activity import checked_activities, latest_activities, quarantined
     wh = fresh_warehouse(spark, "activity")
     wh.create_namespace()
-    checked = checked_activities(table(spark, tables_dir, "activity_messages")).checkpoint()
+    checked = checked_activities(activity_messages(spark, tables_dir)).checkpoint()
     quarantined(checked).write.saveAsTable(f"{wh.database}.activity_quarantine")
     latest_activities(checked).write.saveAsTable(f"{wh.database}.user_activity")
     return wh.table("user_activity")

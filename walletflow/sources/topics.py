@@ -16,8 +16,22 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read a topic dump written as Parquet."""
-    return spark.read.parquet(path)
+    """Read a topic dump written as Parquet, spread over the cluster's cores."""
+    return spread(spark.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a small dump is often a single row group, which Spark cannot
+    split), so decoding runs on every core. Large dumps pass unchanged.
+
+    Round-robin rather than hashing on the message key: a key repeated very
+    many times must still be collapsed map-side by the deduplication.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
