@@ -91,7 +91,11 @@ class Warehouse:
 
     # -- reading ------------------------------------------------------------
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{table}")
+        """The table as it is now; the cached file listing is refreshed first,
+        since other jobs (or streaming micro-batches) may have written it."""
+        name = f"{self.database}.{table}"
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def facts(self) -> DataFrame:
         return self.table(FACTS)
