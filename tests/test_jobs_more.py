@@ -169,3 +169,37 @@ def test_scheduled_runs_equal_running_them_one_by_one(spark, data_root):
     assert set(got) == set(stored)
     for k, row in stored.items():
         assert {n: row[n] for n in got[k]} == got[k], k
+
+
+def test_json_encode_round_trips(spark, data_root):
+    d = folder_of(data_root, "odd")
+    encoded = jobs.json_encode(spark, d).collect()
+    stored = {f["transaction_id"]: f for f in facts_list(d)}
+    assert len(encoded) == len(stored)
+    from decimal import Decimal
+    import json
+    for row in encoded:
+        obj = json.loads(row["value"], parse_float=Decimal)
+        assert len(obj) == 13
+        f = stored[row["transaction_id"]]
+        for k, v in obj.items():
+            if k == "transaction_time":
+                assert dt.datetime.fromisoformat(v) == f[k] and len(v) == 26
+            elif k in ("amount", "latitude", "longitude") and v is not None:
+                assert Decimal(v) == f[k]
+            else:
+                assert v == f[k], k
+
+
+def test_published_messages_decode_and_pass(spark, data_root):
+    d = folder_of(data_root, "sf0.001")
+    out = jobs.publish_test_data(spark, d).collect()
+    by_topic = collections.Counter(r["topic"] for r in out)
+    assert by_topic == {"wallet.transactions": 500, "wallet.user-activity": 1000}
+    assert all(not plain_rules.reasons(r["value"]) for r in out if r["topic"] == "wallet.transactions")
+    existing = collections.defaultdict(int)
+    for m in pq.read_table(os.path.join(d, "txn_messages.parquet")).to_pylist():
+        existing[m["partition"]] = max(existing[m["partition"]], m["offset"])
+    assert all(r["offset"] > existing[r["partition"]] for r in out if r["topic"] == "wallet.transactions")
+    keys = [(r["topic"], r["partition"], r["offset"]) for r in out]
+    assert len(set(keys)) == len(keys)

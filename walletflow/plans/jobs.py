@@ -31,7 +31,7 @@ from walletflow.sources import topics
 from walletflow.operators.layout import reflag, upsert_by_date, write_facts_by_date
 from walletflow.schemas import DIM_TIME_COLUMNS, FACT_COLUMNS
 from walletflow.sources.warehouse import (
-    CALENDAR, FACTS, FACTS_BY_DATE, Warehouse, conform, describe_schema, work_folder,
+    CALENDAR, FACTS, FACTS_BY_DATE, Warehouse, conform, describe_schema, shared_folder, work_folder,
 )
 
 
@@ -41,14 +41,17 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    shared_folder(spark)  # checkpoints and working tables need the shared folder
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_folder(spark)
     return topics.read_dump(spark, f"{tables_dir}/txn_messages.parquet")
 
 
 def activity_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_folder(spark)
     return topics.read_dump(spark, f"{tables_dir}/activity_messages.parquet")
 
 

@@ -33,9 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``; there is no machine-local fallback,
     because on a cluster every executor must see what another one wrote.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        # Reliable DataFrame checkpoints go to the same shared folder.
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
