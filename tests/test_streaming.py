@@ -71,3 +71,14 @@ def test_flag_alerts_once(spark, tmp_path):
     flag_alerts(stream_of(spark, folder), out, ck).awaitTermination()
     got = sorted(r["transaction_id"] for r in pq.read_table(out).to_pylist())
     assert got == ["t2", "t4", "t6"]
+
+
+def test_streamed_reports_equal_batch_reports(spark, data_root):
+    from walletflow.operators import reports
+    from walletflow.plans import jobs
+    d = os.path.join(data_root, "sf0.001")
+    assert bag(jobs.streaming_daily_volume(spark, d).collect()) == bag(jobs.messages_to_daily_volume(spark, d).collect())
+    batch_facts = jobs.etl_quarantine_load(spark, d)
+    expected = reports.user_transaction_summary(batch_facts).collect()
+    assert bag(jobs.streaming_user_summary(spark, d).collect()) == bag(expected)
+    assert bag(r[:14] for r in jobs.incremental_etl(spark, d).collect()) == bag(r[:14] for r in batch_facts.collect())
