@@ -25,13 +25,16 @@ def builder(master: str | None = None, app: str = "walletflow", shuffle_partitio
     return b
 
 
-def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
-    """Use ``folder`` for checkpoints only when the session names none."""
+def ensure_checkpoint_dir(spark: SparkSession, folder: str | None = None) -> str:
+    """The folder that the session names for checkpoints, shared by all executors.
+
+    Where it names none, ``folder`` is used, or else a folder in the warehouse
+    directory, which executors share as well.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        current = folder
-    elif not spark.sparkContext.getCheckpointDir():
+        current = folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
