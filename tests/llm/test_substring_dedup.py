@@ -23,6 +23,8 @@ def expected(rows):
 def test_removals_equal_a_search_of_every_string(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     rows = documents(2)
+    twice = " ".join(f"twice{i}" for i in range(40))
+    rows += [(-3, twice[:70]), (-2, f"{twice} and {twice} and {twice}"), (-1, twice[9:]), (-4, twice[150:230])]
     found = substring_dedup.remove_repeated_substrings(frame(spark, rows)).collect()
     assert sorted((*r[:5], bytes(r[5])) for r in found) == sorted(expected(rows))
 

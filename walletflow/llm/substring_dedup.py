@@ -49,27 +49,27 @@ def _sort_range(suffixes: np.ndarray, heads: np.ndarray, ranks: np.ndarray) -> n
     """
     _, ties = np.unique(heads[suffixes], return_inverse=True)
     ties = ties.astype(np.uint64) << np.uint64(32)
-    classes = []
+    classes, keys = [], []
     for residue in range(_PERIOD):
         own = np.flatnonzero(suffixes % _PERIOD == residue)
-        key = ties[own] | ranks[suffixes[own] + _SHIFT[residue, residue]]
-        classes.append(own[np.argsort(key, kind="stable")])
+        own = own[np.argsort(ties[own] | ranks[suffixes[own] + _SHIFT[residue, residue]])]
+        classes.append(own)
+        keys.append({step: ties[own] | ranks[suffixes[own] + step] for step in set(_SHIFT[residue].tolist())})
     place = np.zeros(len(suffixes), np.int64)
     for a, own in enumerate(classes):
         place[own] += np.arange(len(own))
-        for b, other in enumerate(classes):
+        for b in range(_PERIOD):
             if a != b:
-                step = _SHIFT[a, b]
-                mine, theirs = (ties[c] | ranks[suffixes[c] + step] for c in (own, other))
-                place[own] += np.searchsorted(theirs, mine, "right" if b < a else "left")
-    return suffixes[np.argsort(place, kind="stable")]
+                step = int(_SHIFT[a, b])
+                place[own] += np.searchsorted(keys[b][step], keys[a][step], "right" if b < a else "left")
+    return suffixes[np.argsort(place)]
 
 
 def first_owners(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each suffix, the smallest owner of a suffix with the same first 50 bytes."""
     padded = np.concatenate([data, np.zeros(9 * _PERIOD, np.uint8)])
-    words = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
-    heads = words[: len(data) + 1].astype(np.uint64) >> np.uint64(8)
+    plain, ordered_words = (np.ndarray(len(padded) - 7, kind, padded, strides=(1,)) for kind in ("<u8", ">u8"))
+    heads = ordered_words[: len(data) + 1].astype(np.uint64) >> np.uint64(8)
     ranks = _cover_ranks(padded, heads)
     result = np.empty(len(suffixes), owners.dtype)
     keys = heads[suffixes]
@@ -86,8 +86,9 @@ def first_owners(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarray) ->
         item = part[np.searchsorted(at, sorted_at)]
         new = np.zeros(len(item), bool)
         new[0] = True
-        for step in (0, 8, 16, 24, 32, 40, 42):
-            new[1:] |= words[sorted_at[1:] + step] != words[sorted_at[:-1] + step]
+        for step in (42, 34, 26, 18, 10, 2, 0):
+            word = plain[sorted_at + step]
+            new[1:] |= word[1:] != word[:-1]
         begins = np.flatnonzero(new)
         least = np.minimum.reduceat(owners[item], begins)
         result[item] = np.repeat(least, np.diff([*begins, len(item)]))
@@ -174,7 +175,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
         texts = tx.texts_of(documents.column("text"))
         pieces = _pieces(texts, joined(keys.column("keys"), np.uint64), count)
         ids = documents.column("doc_id").to_numpy().astype(np.int64)
-        chosen = np.flatnonzero(pieces.same == np.arange(len(pieces.same)))
+        chosen = np.flatnonzero(pieces.rows[pieces.same] == pieces.rows)
         bucket = (pieces.keys[chosen] >> np.uint64(20)) % np.uint64(count)
         order = np.argsort(bucket, kind="stable")
         chosen, bucket = chosen[order], bucket[order]
@@ -195,13 +196,20 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         places, sizes, owners = (joined(group.column(c), np.int64) for c in ("places", "sizes", "owners"))
         data = joined(group.column("bytes"), np.uint8)
-        windows = sizes - WINDOW + 1
-        piece = np.repeat(np.arange(len(sizes)), windows)
-        nth = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-        suffixes = (np.cumsum(sizes) - sizes)[piece] + nth
-        repeated_there = first_owners(data, suffixes, owners[piece]) < owners[piece]
-        of_row = np.repeat(np.arange(len(group)), [len(p.as_py()) // 8 for p in group.column("places")])[piece]
-        found = [(places[piece] + nth)[repeated_there & (of_row == r)] for r in range(len(group))]
+        begins = np.cumsum(sizes) - sizes
+        content = tx.span_hashes(tx.prefix_hashes(data), begins, begins + sizes) + sizes.astype(np.uint64)
+        order = np.lexsort((owners, content))
+        new = np.ones(len(order), bool)
+        new[1:] = content[order[1:]] != content[order[:-1]]
+        first = owners[order[new]][np.cumsum(new) - 1] == owners[order]
+        piece, nth = _windows(sizes, order[first])
+        again = first_owners(data, begins[piece] + nth, owners[piece]) < owners[piece]
+        rest, rest_nth = _windows(sizes, order[~first])  # equal to a piece of an earlier document
+        piece, nth = np.concatenate([piece[again], rest]), np.concatenate([nth[again], rest_nth])
+        row = np.repeat(np.arange(len(group)), [len(p.as_py()) // 8 for p in group.column("places")])[piece]
+        by_row = np.argsort(row, kind="stable")
+        edges = np.searchsorted(row[by_row], np.arange(1, len(group)))
+        found = np.split((places[piece] + nth)[by_row], edges)
         return pa.table({"block": group.column("block"), "found": tx.binary_column(found)})
 
     def finish(documents: pa.Table, answers: pa.Table) -> pa.Table:
@@ -245,6 +253,12 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     )
 
 
+def _windows(sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, number in the piece) of all windows of the chosen pieces."""
+    windows = (sizes - WINDOW + 1)[chosen]
+    return np.repeat(chosen, windows), np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes of all spans in a row."""
     sizes = ends - starts
