@@ -101,9 +101,7 @@ def _anchors(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < WINDOW:
         nothing = np.zeros(0, np.int64)
         return nothing, nothing.astype(np.uint64), nothing
-    sums = tx.prefix_hashes(data)
-    at = np.arange(len(data) - _ANCHOR + 1)
-    grams = tx.span_hashes(sums, at, at + _ANCHOR)
+    grams = tx.rolling_hashes(data, _ANCHOR)
     anchor = tx.window_minima(grams, WINDOW - _ANCHOR + 1)
     rows = tx.row_of(offsets)[: len(anchor)]
     inside = np.flatnonzero(np.arange(len(anchor)) + WINDOW <= offsets[1:][rows])
@@ -143,10 +141,11 @@ def _pieces(texts: tx.Texts, repeated: np.ndarray, buckets: int) -> Pieces:
 
 
 def _covered(pieces: Pieces, found: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Marks of all bytes to remove: in windows ``found``, and in pieces seen earlier in the block."""
+    """Marks of all bytes to remove: in the runs of windows ``found``, and in pieces seen earlier in the block."""
     change = np.zeros(size + 1, np.int64)
-    np.add.at(change, found, 1)
-    np.add.at(change, found + WINDOW, -1)
+    first, last = found.reshape(-1, 2).T
+    np.add.at(change, first, 1)
+    np.add.at(change, last + WINDOW, -1)
     later = rows[pieces.same] < rows
     np.add.at(change, pieces.starts[later], 1)
     np.add.at(change, pieces.ends[later], -1)
@@ -186,15 +185,17 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
             {
                 "bucket": pa.array(found.astype(np.int32)),
                 "block": pa.array(np.full(len(found), block, np.int32)),
-                "places": tx.binary_column([pieces.starts[p] for p in parts]),
-                "sizes": tx.binary_column([(pieces.ends - pieces.starts)[p] for p in parts]),
+                "places": tx.binary_column([pieces.starts[p].astype(np.int32) for p in parts]),
+                "sizes": tx.binary_column([(pieces.ends - pieces.starts)[p].astype(np.int32) for p in parts]),
+                "anchors": tx.binary_column([(pieces.keys[p] >> np.uint64(32)).astype(np.uint32) for p in parts]),
                 "owners": tx.binary_column([ids[pieces.rows[p]] for p in parts]),
                 "bytes": tx.binary_column([_gather(texts.data, pieces.starts[p], pieces.ends[p]) for p in parts]),
             }
         )
 
     def compare(group: pa.Table) -> pa.Table:
-        places, sizes, owners = (joined(group.column(c), np.int64) for c in ("places", "sizes", "owners"))
+        places, sizes = (joined(group.column(c), np.int32).astype(np.int64) for c in ("places", "sizes"))
+        owners, anchors = joined(group.column("owners"), np.int64), joined(group.column("anchors"), np.uint32)
         data = joined(group.column("bytes"), np.uint8)
         begins = np.cumsum(sizes) - sizes
         content = tx.span_hashes(tx.prefix_hashes(data), begins, begins + sizes) + sizes.astype(np.uint64)
@@ -202,21 +203,23 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
         new = np.ones(len(order), bool)
         new[1:] = content[order[1:]] != content[order[:-1]]
         first = owners[order[new]][np.cumsum(new) - 1] == owners[order]
-        piece, nth = _windows(sizes, order[first])
+        _, anchor, contents = np.unique(anchors[order[new]], return_inverse=True, return_counts=True)
+        differ = (contents > 1)[anchor][np.cumsum(new) - 1]  # else all text at the anchor is the same
+        piece, nth = _windows(sizes, order[first & differ])
         again = first_owners(data, begins[piece] + nth, owners[piece]) < owners[piece]
         rest, rest_nth = _windows(sizes, order[~first])  # equal to a piece of an earlier document
         piece, nth = np.concatenate([piece[again], rest]), np.concatenate([nth[again], rest_nth])
-        row = np.repeat(np.arange(len(group)), [len(p.as_py()) // 8 for p in group.column("places")])[piece]
+        row = np.repeat(np.arange(len(group)), [len(p.as_py()) // 4 for p in group.column("places")])[piece]
         by_row = np.argsort(row, kind="stable")
         edges = np.searchsorted(row[by_row], np.arange(1, len(group)))
-        found = np.split((places[piece] + nth)[by_row], edges)
-        return pa.table({"block": group.column("block"), "found": tx.binary_column(found)})
+        found = map(_runs, np.split((places[piece] + nth)[by_row], edges))
+        return pa.table({"block": group.column("block"), "found": tx.binary_column(list(found))})
 
     def finish(documents: pa.Table, answers: pa.Table) -> pa.Table:
         documents = ordered(documents)
         data, offsets = texts = tx.texts_of(documents.column("text"))
         pieces = _pieces(texts, joined(answers.column("keys"), np.uint64), count)
-        gone = _covered(pieces, joined(answers.column("found"), np.int64), pieces.rows, len(data))
+        gone = _covered(pieces, joined(answers.column("found"), np.int32), pieces.rows, len(data))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         first = offsets[:-1][offsets[:-1] < len(data)]
@@ -237,7 +240,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     found = (
         blocks.groupBy("block")
         .cogroup(repeated.groupBy("block"))
-        .applyInArrow(send, "bucket int, block int, places binary, sizes binary, owners binary, bytes binary")
+        .applyInArrow(send, "bucket int, block int, places binary, sizes binary, anchors binary, owners binary, bytes binary")
         .groupBy("bucket")
         .applyInArrow(compare, "block int, found binary")
     )
@@ -253,6 +256,14 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     )
 
 
+def _runs(places: np.ndarray) -> np.ndarray:
+    """First and last place of each run of neighbouring places."""
+    places = np.sort(places)
+    new = np.ones(len(places) + 1, bool)
+    new[1:-1] = places[1:] != places[:-1] + 1
+    return np.stack([places[new[:-1]], places[new[1:]]], axis=1).astype(np.int32)
+
+
 def _windows(sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(piece, number in the piece) of all windows of the chosen pieces."""
     windows = (sizes - WINDOW + 1)[chosen]

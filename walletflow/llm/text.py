@@ -56,6 +56,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """:func:`span_hashes` of every run of ``width`` items."""
+    sums = prefix_hashes(data)
+    return mix((sums[width:] - sums[:-width]) * _power_table(_BASE_INVERSE, len(data) - width + 1))
+
+
 class Texts(NamedTuple):
     """UTF-8 bytes of many texts; text i is ``data[offsets[i]:offsets[i + 1]]``."""
 
