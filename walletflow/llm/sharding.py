@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from walletflow.operators.numbering import numbered
 
 
-def _wishes(state: DataFrame) -> DataFrame:
+_STATE = ("doc_id", "size", "text_crc32", "link", "linked", "shard")
+
+
+def _with_wishes(state: DataFrame) -> DataFrame:
     """``state`` with each linked document's ``wish``: the shard with most of its neighbours.
 
     Neighbours are counted per group and shard, so no pairs of documents arise.
@@ -20,7 +23,11 @@ def _wishes(state: DataFrame) -> DataFrame:
         .groupBy("link")
         .agg(F.max_by("shard", F.struct("held", F.xxhash64("link", "shard"))).alias("wish"))
     )
-    return state.join(held, "link", "left")
+    return state.select(*_STATE).join(held, "link", "left")
+
+
+def _astray(state: DataFrame) -> int:
+    return state.where("linked AND wish <> shard").count()
 
 
 def _swap(state: DataFrame, turn: int) -> DataFrame:
@@ -31,22 +38,23 @@ def _swap(state: DataFrame, turn: int) -> DataFrame:
     shard's count ever changes.
     """
     parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wishes = _wishes(state)
     astray = F.col("linked") & (F.col("wish") != F.col("shard"))
-    active = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(4)) > 0
-    role = F.when(astray & active, F.lit("mover")).when(~F.col("linked") | astray, F.lit("free"))
-    placed = wishes.select(
+    moves = astray & (F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(4)) > 0)
+    places = state.where(~F.col("linked") | astray).select(
         "doc_id",
         "shard",
-        role.alias("role"),
-        F.when(astray & active, F.col("wish")).otherwise(F.col("shard")).alias("at"),
+        moves.alias("moves"),
+        F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("at"),
         F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(parts)).alias("part"),
-    ).where("role IS NOT NULL")
-    order = Window.partitionBy("at", "part", "role").orderBy(F.xxhash64("doc_id", F.lit(-turn)), "doc_id")
-    ranked = placed.withColumn("rank", F.row_number().over(order))
-    pairs = ranked.groupBy("at", "part", "rank").agg(
-        F.max(F.when(F.col("role") == "mover", F.struct("doc_id", "shard"))).alias("mover"),
-        F.max(F.when(F.col("role") == "free", F.struct("doc_id", "shard"))).alias("free"),
+    )
+    here = Window.partitionBy("at", "part")
+    row = F.row_number().over(here.orderBy("moves", F.xxhash64("doc_id", F.lit(-turn)), "doc_id"))
+    free = F.count_if(~F.col("moves")).over(here)
+    one = F.struct("doc_id", "shard")
+    pairs = (
+        places.withColumn("rank", row - F.when(F.col("moves"), free).otherwise(0))
+        .groupBy("at", "part", "rank")
+        .agg(F.max(F.when(F.col("moves"), one)).alias("mover"), F.max(F.when(~F.col("moves"), one)).alias("free"))
     )
     moved = pairs.where("mover IS NOT NULL AND free IS NOT NULL").select(
         F.inline(
@@ -56,15 +64,7 @@ def _swap(state: DataFrame, turn: int) -> DataFrame:
             )
         )
     )
-    return state.join(moved, "doc_id", "left").select(
-        "doc_id", "size", "text_crc32", "link", "linked", F.coalesce("now", "shard").alias("shard")
-    )
-
-
-def cut_groups(state: DataFrame) -> int:
-    """How many groups of linked documents lie in more than one shard."""
-    spread = state.where("linked").groupBy("link").agg(F.min("shard").alias("a"), F.max("shard").alias("b"))
-    return spread.where("a <> b").count()
+    return state.drop("wish").join(moved, "doc_id", "left").withColumn("shard", F.coalesce("now", "shard"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 40, turns: int = 12) -> DataFrame:
@@ -72,8 +72,8 @@ def balanced_shards(docs: DataFrame, shards: int = 40, turns: int = 12) -> DataF
 
     Documents with equal texts are linked. They start dealt out evenly; in each
     turn they move towards the shard that holds most of their neighbours, by
-    exchange with documents that lose nothing, until no group is cut or the
-    turns are used up. A group larger than a shard fills one and spreads.
+    exchange with documents that lose nothing, until a turn brings fewer than
+    one in ten of those still astray to their neighbours. A group larger than a shard fills one and spreads.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, law
     (``rows``: counts at most one apart), shard, slot (0, 1, 2, ... in each
@@ -100,12 +100,16 @@ def balanced_shards(docs: DataFrame, shards: int = 40, turns: int = 12) -> DataF
             F.col("copies").isNotNull().alias("linked"),
             F.pmod("number", F.lit(shards)).cast("int").alias("shard"),
         )
-        .checkpoint()
     )
+    state = _with_wishes(state.checkpoint()).checkpoint()
+    astray = _astray(state)
     for turn in range(1, turns + 1):
-        if not cut_groups(state):
+        if not astray:
+            break
+        state = _with_wishes(_swap(state, turn).checkpoint()).checkpoint()
+        before, astray = astray, _astray(state)
+        if 10 * astray > 9 * before:
             break
-        state = _swap(state, turn).checkpoint()
     return numbered(state, ["shard"], "doc_id", "slot").select(
         "doc_id",
         "size",
