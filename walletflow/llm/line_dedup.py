@@ -142,13 +142,19 @@ def candidate_links(lines: DataFrame) -> DataFrame:
 
 def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """1 - (least number of word insertions, deletions and replacements) / (words of the longer line)."""
+    longer = max(len(a), len(b), 1)
+    for turn in (1, -1):  # what both begin or end with costs nothing
+        size = min(len(a), len(b))
+        same = a[::turn][:size] == b[::turn][:size]
+        skip = size if same.all() else int(same.argmin())
+        a, b = (x[skip:] if turn == 1 else x[: len(x) - skip] for x in (a, b))
     steps = np.arange(len(b) + 1)
     row = steps
     for word in a:
         new = row + 1
         new[1:] = np.minimum(new[1:], row[:-1] + (b != word))
         row = np.minimum.accumulate(new - steps) + steps
-    return 1 - row[-1] / max(len(a), len(b), 1)
+    return 1 - row[-1] / longer
 
 
 def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
