@@ -120,8 +120,10 @@ def test_later_offset_wins_and_updates_clear_absent_keys(spark, loaded):
 ])
 def test_one_bad_message_stops_the_load(spark, tmp_path, bad):
     wh = fresh_warehouse(spark, tmp_path)
-    report = loading.etl_run(wh, message_frame(spark, HANDMADE + [bad]), RUN)
-    assert not report.written and report.messages_bad == 1
+    with pytest.raises(loading.BadMessage, match="partition 0, offset 8: "):
+        loading.etl_run(wh, message_frame(spark, HANDMADE + [bad]), RUN)
+    outcome = wh.table("load_outcomes").first()
+    assert (outcome["outcome"], outcome["messages_bad"], outcome["error_offset"]) == ("failed", 1, 8)
     assert wh.facts().count() == 0 and wh.calendar().count() == 0
 
 

@@ -16,14 +16,16 @@ _JSON_TYPE = "__json_type_"
 _VARIANT = "__variant"
 
 
-def _type_ok(kind: str, t: Column) -> Column:
-    absent = t.isNull() | (t == "VOID")
+def _type_ok(field: WireField, t: Column) -> Column:
+    kind, absent = field.kind, t.isNull() | (t == "VOID")
     if kind == "string":
         ok = t == "STRING"
     elif kind == "boolean":
         ok = t == "BOOLEAN"
     elif kind == "integer":
-        ok = t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+        # An integer of more than 38 digits is parsed as a double.
+        huge = (t == "DOUBLE") & (F.abs(field_value(field, "double")) >= 1e38)
+        ok = t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$") | huge
     else:  # number
         ok = t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return absent | ok
@@ -34,7 +36,11 @@ def with_variant(df: DataFrame, value_col: str = "value") -> DataFrame:
     UTF-8 holding exactly one JSON object."""
     text = F.col(value_col).cast("string")
     good_text = F.when(F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{"), text)
-    return df.withColumn(_VARIANT, F.try_parse_json(good_text))
+    # The parser stops after the first value, so a digest behind the text shows whether it was read to its end.
+    digest = F.md5(good_text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), good_text, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(digest)
+    return df.withColumn(_VARIANT, F.when(whole, F.try_variant_get(parsed, "$[0]", "variant")))
 
 
 def field_value(field: WireField, as_type: str | None = None) -> Column:
@@ -59,7 +65,7 @@ def decode(df: DataFrame, fields: tuple[WireField, ...] = TRANSACTION_FIELDS,
     v = v.withColumns({_JSON_TYPE + n: t for n, t in types.items()})
     readable = F.col(_VARIANT).isNotNull()
     for f in fields:
-        readable = readable & _type_ok(f.kind, F.col(_JSON_TYPE + f.name))
+        readable = readable & _type_ok(f, F.col(_JSON_TYPE + f.name))
     v = v.withColumn("corrupt", ~F.coalesce(readable, F.lit(False)))
     by_name = {f.name: f for f in fields}
     out = {f.name: F.when(~F.col("corrupt"), field_value(f)) for f in fields}

@@ -23,6 +23,7 @@ COORDINATE_LIMIT = 1000      # decimal(9,6) holds |x| < 1000
 
 # Exact decimal reads of numeric keys, used for rounding and the flag.
 EXACT = {
+    "user_id_double": ("user_id", "double"),
     "user_id_exact": ("user_id", "decimal(38,0)"),
     "amount_exact": ("amount", "decimal(38,18)"),
     "latitude_exact": ("latitude", "decimal(38,18)"),
@@ -38,7 +39,8 @@ def parse_local_time(text: Column) -> Column:
 
 
 def _present(name: str) -> Column:
-    return F.col(name).isNotNull()
+    # A user_id beyond 64 bits has no bigint, but is present.
+    return F.col("user_id_double" if name == "user_id" else name).isNotNull()
 
 
 def _rounded_overflow(exact: str, raw: str, scale: int, limit: int) -> Column:

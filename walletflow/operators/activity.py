@@ -36,3 +36,12 @@ def latest_activities(checked: DataFrame) -> DataFrame:
 
 def quarantined(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("is_bad")).select("partition", "offset", "value", "reasons")
+
+
+def daily_summary(activities: DataFrame) -> DataFrame:
+    """Activities, logins, failures and distinct devices per account and event date."""
+    return activities.groupBy("user_id", F.to_date("activity_time").alias("activity_date")).agg(
+        F.count(F.lit(1)).alias("activities"),
+        F.count_if(F.col("activity_type") == "LOGIN").alias("logins"),
+        F.count_if(~F.col("success")).alias("failures"),
+        F.count_distinct("device_id").alias("distinct_devices"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from walletflow.operators.components import connected_components
 from walletflow.schemas import COMPLETED, UNCATEGORIZED
 
 
@@ -47,33 +48,33 @@ def top_merchants(facts: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "merchant_id", "num_transactions", "total_amount", "distinct_users")
 
 
-def shared_device_components(facts: DataFrame, max_rounds: int = 500) -> DataFrame:
+def shared_device_components(facts: DataFrame) -> DataFrame:
     """Accounts linked through shared devices, directly or in chains.
 
-    Label propagation on the account-device graph: every account starts
-    with its own id; each round a device takes the smallest label among its
-    accounts and an account the smallest label among its devices. Labels
-    only shrink, so the loop ends when none changes, with each account
-    holding the smallest id of its component. No account pairs are formed,
-    so a device shared by very many accounts costs one partial aggregate,
-    not a quadratic blow-up. Lineage is cut with reliable checkpoints.
+    Each account of a device is linked with the device's smallest account, so
+    a device that very many accounts share gives no account pairs. The links
+    are then resolved by :func:`connected_components`, whatever the length of
+    the chains. ``component_id`` is the smallest account of a component.
     """
-    edges = (facts.filter(F.col("device_id").isNotNull())
-             .select(F.col("user_id").cast("int").alias("user_id"), "device_id")
-             .distinct().checkpoint())
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        device_label = edges.join(labels, "user_id").groupBy("device_id").agg(F.min("label").alias("label"))
-        new_labels = (edges.join(device_label, "device_id").groupBy("user_id")
-                      .agg(F.min("label").alias("label")))
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), "user_id").filter(
-            F.col("n.label") < F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"device components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes.filter(F.col("component_size") >= 2), "label")
-    return out.select("user_id", F.col("label").cast("int").alias("component_id"), "component_size")
+    uses = facts.filter(F.col("device_id").isNotNull()).select("device_id", F.col("user_id").cast("int")).distinct()
+    least = uses.groupBy("device_id").agg(F.min("user_id").alias("least"))
+    groups = connected_components(uses.join(least, "device_id"), "user_id", "least")
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "root").select(
+        F.col("node").alias("user_id"), F.col("root").alias("component_id"), "component_size")
+
+
+def device_sharing_summary(facts: DataFrame) -> DataFrame:
+    """Distinct accounts and transactions per device, most shared devices first.
+
+    Devices are ranked through the few distinct account counts, so the window
+    never holds the devices themselves.
+    """
+    devices = facts.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count_distinct("user_id").alias("accounts"), F.count(F.lit(1)).alias("transactions"))
+    above = Window.orderBy(F.desc("accounts")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = devices.groupBy("accounts").agg(F.count(F.lit(1)).alias("devices")).select(
+        "accounts", (F.coalesce(F.sum("devices").over(above), F.lit(0)) + 1).alias("rank"))
+    return devices.join(ranks, "accounts").select("rank", "device_id", "accounts", "transactions").orderBy(
+        "rank", F.desc("transactions"))

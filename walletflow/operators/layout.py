@@ -50,8 +50,7 @@ def upsert_by_date(wh: Warehouse, incoming: DataFrame) -> list:
     touched = old_dates.unionByName(new_dates).distinct().checkpoint()
     # The date list is metadata (one row per calendar day), small enough to hold.
     touched_days = [r["transaction_date"] for r in touched.collect()]
-    stored = table.join(F.broadcast(touched) if len(touched_days) < 100_000 else touched,
-                        "transaction_date", "left_semi")
+    stored = table.filter(F.col("transaction_date").isin(touched_days))
     merged = with_date(merge_facts(stored.select(*FACT_NAMES), latest)).checkpoint()
     kept = {r["transaction_date"] for r in merged.select("transaction_date").distinct().collect()}
     emptied = [d for d in touched_days if d not in kept]

@@ -1,16 +1,10 @@
 """The six warehouse reports.
 
-Each report is one Spark SQL text over a relation ``{timed}``: the facts
-with the calendar parts ``year, month, day, hour, is_weekend`` beside them.
-The same text serves two ways:
-
-* as a DataFrame function, with ``timed`` built by :func:`timed_facts`,
-  either by the exact-time inner join to ``dim_time`` or, with
-  ``calendar=None``, by deriving the parts from ``transaction_time``
-  (a narrow projection that skips the join and its shuffle);
-* as a named SQL view over the warehouse tables (:func:`register_views`),
-  which Spark re-resolves on every read, so a view always shows the tables
-  as they are when queried.
+A report is a :class:`Report`: columns, keys, condition and order, from which its
+SQL text is put together. The same text serves two ways: as a DataFrame
+function over facts with calendar parts (:func:`timed_facts`), and as a named
+SQL view over the warehouse tables (:func:`register_views`), which reads the
+tables when queried.
 
 Counting and summing are partial-then-final hash aggregates; sums of
 ``decimal(19,4)`` are exact ``decimal(29,4)`` and means ``decimal(23,8)``.
@@ -18,100 +12,69 @@ Counting and summing are partial-then-final hash aggregates; sums of
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from walletflow.functions.calendar import calendar_columns
 
 CALENDAR_PARTS = ("year", "month", "day", "hour", "is_weekend")
 
-# Facts joined to their calendar row on the exact time (SQL form of timed_facts).
-TIMED_BY_CALENDAR_SQL = """(
-SELECT ft.*, dt.year, dt.month, dt.day, dt.hour, dt.is_weekend
-FROM {facts} ft
-JOIN {calendar} dt ON ft.transaction_time = dt.timestamp
-)"""
-
-DAILY_TRANSACTION_VOLUME_SQL = """
-SELECT CAST(t.year AS INT) AS year, CAST(t.month AS INT) AS month, CAST(t.day AS INT) AS day,
-       COUNT(t.transaction_id) AS num_transactions,
-       CAST(SUM(t.amount) AS DECIMAL(29,4)) AS total_amount,
-       t.currency, t.transaction_type
-FROM {timed} t
-WHERE t.status = 'COMPLETED'
-GROUP BY t.year, t.month, t.day, t.currency, t.transaction_type
-ORDER BY year, month, day, currency, transaction_type
-"""
-
-USER_TRANSACTION_SUMMARY_SQL = """
-SELECT CAST(ft.user_id AS INT) AS user_id,
-       COUNT(ft.transaction_id) AS total_transactions,
-       COUNT_IF(ft.status = 'COMPLETED') AS successful_transactions,
-       COUNT_IF(ft.status = 'FAILED') AS failed_transactions,
-       COUNT_IF(ft.is_flagged) AS flagged_transactions,
-       CAST(SUM(ft.amount) AS DECIMAL(29,4)) AS total_amount,
-       MAX(ft.transaction_time) AS latest_transaction,
-       MIN(ft.transaction_time) AS first_transaction
-FROM {facts} ft
-GROUP BY ft.user_id
-"""
-
-CATEGORY_ANALYSIS_SQL = """
-SELECT COALESCE(t.category, 'UNCATEGORIZED') AS category,
-       COUNT(t.transaction_id) AS num_transactions,
-       CAST(SUM(t.amount) AS DECIMAL(29,4)) AS total_amount,
-       CAST(AVG(t.amount) AS DECIMAL(23,8)) AS avg_amount,
-       MIN(t.amount) AS min_amount,
-       MAX(t.amount) AS max_amount,
-       CAST(t.year AS INT) AS year, CAST(t.month AS INT) AS month
-FROM {timed} t
-WHERE t.status = 'COMPLETED'
-GROUP BY COALESCE(t.category, 'UNCATEGORIZED'), t.year, t.month
-ORDER BY year, month, total_amount DESC, category
-"""
-
-HOURLY_PATTERNS_SQL = """
-SELECT CAST(t.hour AS INT) AS hour,
-       COUNT(t.transaction_id) AS num_transactions,
-       CAST(SUM(t.amount) AS DECIMAL(29,4)) AS total_amount,
-       CAST(AVG(t.amount) AS DECIMAL(23,8)) AS avg_transaction_size,
-       t.is_weekend
-FROM {timed} t
-WHERE t.status = 'COMPLETED'
-GROUP BY t.hour, t.is_weekend
-ORDER BY hour, is_weekend
-"""
-
-GEOGRAPHIC_DISTRIBUTION_SQL = """
-SELECT CAST(ROUND(ft.latitude, 1) AS DECIMAL(5,1)) AS lat_rounded,
-       CAST(ROUND(ft.longitude, 1) AS DECIMAL(5,1)) AS lng_rounded,
-       COUNT(ft.transaction_id) AS num_transactions,
-       CAST(SUM(ft.amount) AS DECIMAL(29,4)) AS total_amount,
-       CAST(AVG(ft.amount) AS DECIMAL(23,8)) AS avg_amount
-FROM {facts} ft
-WHERE ft.latitude IS NOT NULL AND ft.longitude IS NOT NULL AND ft.status = 'COMPLETED'
-GROUP BY ROUND(ft.latitude, 1), ROUND(ft.longitude, 1)
-ORDER BY num_transactions DESC, lat_rounded, lng_rounded
-"""
-
-FLAGGED_TRANSACTIONS_SQL = """
-SELECT CAST(t.year AS INT) AS year, CAST(t.month AS INT) AS month, CAST(t.day AS INT) AS day,
-       COUNT(t.transaction_id) AS flagged_count,
-       CAST(SUM(t.amount) AS DECIMAL(29,4)) AS flagged_amount,
-       t.transaction_type
-FROM {timed} t
-WHERE t.is_flagged = TRUE
-GROUP BY t.year, t.month, t.day, t.transaction_type
-ORDER BY year, month, day, transaction_type
-"""
 
-# View name -> (report SQL, whether it needs the calendar parts).
-VIEWS = {
-    "vw_daily_transaction_volume": (DAILY_TRANSACTION_VOLUME_SQL, True),
-    "vw_user_transaction_summary": (USER_TRANSACTION_SUMMARY_SQL, False),
-    "vw_category_analysis": (CATEGORY_ANALYSIS_SQL, True),
-    "vw_hourly_patterns": (HOURLY_PATTERNS_SQL, True),
-    "vw_geographic_distribution": (GEOGRAPHIC_DISTRIBUTION_SQL, False),
-    "vw_flagged_transactions": (FLAGGED_TRANSACTIONS_SQL, True),
+@dataclass(frozen=True)
+class Report:
+    """One grouped report: its columns in order, the ones it groups by, and its order."""
+
+    columns: dict[str, str]
+    keys: tuple[str, ...]
+    condition: str = "true"
+    order: str = ""
+    needs_calendar: bool = True
+
+    def sql(self, relation: str) -> str:
+        shown = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
+        groups = ", ".join(str(list(self.columns).index(key) + 1) for key in self.keys)
+        text = f"SELECT {shown} FROM {relation} WHERE {self.condition} GROUP BY {groups}"
+        return f"{text} ORDER BY {self.order}" if self.order else text
+
+
+COMPLETED = "status = 'COMPLETED'"
+_ROWS = "count(*)"
+_TOTAL = "cast(sum(amount) AS decimal(29,4))"
+_MEAN = "cast(avg(amount) AS decimal(23,8))"
+_DATE = {part: f"cast({part} AS int)" for part in ("year", "month", "day")}
+
+REPORTS = {
+    "daily_transaction_volume": Report(
+        {**_DATE, "num_transactions": _ROWS, "total_amount": _TOTAL, "currency": "currency",
+         "transaction_type": "transaction_type"},
+        keys=(*_DATE, "currency", "transaction_type"), condition=COMPLETED,
+        order="year, month, day, currency, transaction_type"),
+    "user_transaction_summary": Report(
+        {"user_id": "cast(user_id AS int)", "total_transactions": _ROWS,
+         **{f"{word}_transactions": f"count_if(status = '{status}')"
+            for word, status in (("successful", "COMPLETED"), ("failed", "FAILED"))},
+         "flagged_transactions": "count_if(is_flagged)", "total_amount": _TOTAL,
+         "latest_transaction": "max(transaction_time)", "first_transaction": "min(transaction_time)"},
+        keys=("user_id",), needs_calendar=False),
+    "category_analysis": Report(
+        {"category": "ifnull(category, 'UNCATEGORIZED')", "num_transactions": _ROWS, "total_amount": _TOTAL,
+         "avg_amount": _MEAN, "min_amount": "min(amount)", "max_amount": "max(amount)",
+         "year": _DATE["year"], "month": _DATE["month"]},
+        keys=("category", "year", "month"), condition=COMPLETED, order="year, month, total_amount DESC, category"),
+    "hourly_patterns": Report(
+        {"hour": "cast(hour AS int)", "num_transactions": _ROWS, "total_amount": _TOTAL,
+         "avg_transaction_size": _MEAN, "is_weekend": "is_weekend"},
+        keys=("hour", "is_weekend"), condition=COMPLETED, order="hour, is_weekend"),
+    "geographic_distribution": Report(
+        {**{f"{short}_rounded": f"cast(round({name}, 1) AS decimal(5,1))"
+            for short, name in (("lat", "latitude"), ("lng", "longitude"))},
+         "num_transactions": _ROWS, "total_amount": _TOTAL, "avg_amount": _MEAN},
+        keys=("lat_rounded", "lng_rounded"), condition=f"{COMPLETED} AND latitude + longitude IS NOT NULL",
+        order="num_transactions DESC, lat_rounded, lng_rounded", needs_calendar=False),
+    "flagged_transactions": Report(
+        {**_DATE, "flagged_count": _ROWS, "flagged_amount": _TOTAL, "transaction_type": "transaction_type"},
+        keys=(*_DATE, "transaction_type"), condition="is_flagged", order="year, month, day, transaction_type"),
 }
 
 
@@ -130,48 +93,50 @@ def timed_facts(facts: DataFrame, calendar: DataFrame | None = None) -> DataFram
     return joined.drop("__time")
 
 
-def _run(sql: str, facts: DataFrame, calendar: DataFrame | None, timed: bool) -> DataFrame:
-    spark = facts.sparkSession
-    if timed:
-        return spark.sql(sql, timed=timed_facts(facts, calendar))
-    return spark.sql(sql, facts=facts)
+def _run(name: str, facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    report = REPORTS[name]
+    return facts.sparkSession.sql(
+        report.sql("{facts}"), facts=timed_facts(facts, calendar) if report.needs_calendar else facts)
 
 
 def daily_transaction_volume(facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Completed count and exact amount per day, currency and type, by date."""
-    return _run(DAILY_TRANSACTION_VOLUME_SQL, facts, calendar, True)
+    return _run("daily_transaction_volume", facts, calendar)
 
 
 def user_transaction_summary(facts: DataFrame) -> DataFrame:
     """Per account over all statuses: counts by outcome, flagged, amount, first and last time."""
-    return _run(USER_TRANSACTION_SUMMARY_SQL, facts, None, False)
+    return _run("user_transaction_summary", facts)
 
 
 def category_analysis(facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Completed amount statistics per category and month, largest total first in a month."""
-    return _run(CATEGORY_ANALYSIS_SQL, facts, calendar, True)
+    return _run("category_analysis", facts, calendar)
 
 
 def hourly_patterns(facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Completed count, total and mean per hour of day and weekend flag."""
-    return _run(HOURLY_PATTERNS_SQL, facts, calendar, True)
+    return _run("hourly_patterns", facts, calendar)
 
 
 def geographic_distribution(facts: DataFrame) -> DataFrame:
     """Completed count, total and mean per 0.1 degree cell, busiest first."""
-    return _run(GEOGRAPHIC_DISTRIBUTION_SQL, facts, None, False)
+    return _run("geographic_distribution", facts)
 
 
 def flagged_transactions(facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Flagged count and amount per day and type, any status."""
-    return _run(FLAGGED_TRANSACTIONS_SQL, facts, calendar, True)
+    return _run("flagged_transactions", facts, calendar)
 
 
-def view_sql(view: str, facts_table: str, calendar_table: str) -> str:
-    sql, timed = VIEWS[view]
-    if timed:
-        return sql.format(timed=TIMED_BY_CALENDAR_SQL.format(facts=facts_table, calendar=calendar_table))
-    return sql.format(facts=facts_table)
+def view_sql(name: str, facts_table: str, calendar_table: str) -> str:
+    """The report over catalog tables; calendar parts come from the row with the exact time."""
+    report = REPORTS[name]
+    if not report.needs_calendar:
+        return report.sql(facts_table)
+    parts = ", ".join(CALENDAR_PARTS)
+    calendar = f"(SELECT timestamp AS transaction_time, {parts} FROM {calendar_table})"
+    return report.sql(f"{facts_table} JOIN {calendar} USING (transaction_time)")
 
 
 def register_views(spark: SparkSession, facts_table: str, calendar_table: str,
@@ -182,9 +147,9 @@ def register_views(spark: SparkSession, facts_table: str, calendar_table: str,
     in that namespace. Either way a view reads the tables when queried.
     """
     names = []
-    for view in VIEWS:
-        target = f"`{database}`.`{view}`" if database else view
+    for name in REPORTS:
+        target = f"`{database}`.`vw_{name}`" if database else f"vw_{name}"
         kind = "VIEW" if database else "TEMPORARY VIEW"
-        spark.sql(f"CREATE OR REPLACE {kind} {target} AS {view_sql(view, facts_table, calendar_table)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {target} AS {view_sql(name, facts_table, calendar_table)}")
         names.append(target)
     return names

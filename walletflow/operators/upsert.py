@@ -1,19 +1,20 @@
 """Merge of new transaction versions into the fact table.
 
-Instead of a join between the stored table and the batch, both are tagged,
-unioned and reduced per key in one aggregation: a stored row has rank
-``(0, ...)`` and a message ``(1, run, offset, partition)``, so the newest
-message wins whole and a key no message names keeps its stored row. One
-shuffle does deduplication, version choice and merge, and hot keys shrink
-in the map-side partial aggregate.
+The batch is reduced to the newest version of each transaction. Stored rows
+that it does not name pass through an anti-join, and the batch is added to
+them; with a small batch, which Spark broadcasts, the stored table is neither
+shuffled nor sorted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from walletflow.operators.transform import latest_per_key
 from walletflow.schemas import FACT_NAMES
 
+KEY = "transaction_id"
+
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, order: tuple[str, ...] = ("offset", "partition"),
                 with_action: bool = False) -> DataFrame:
@@ -21,20 +22,14 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, order: tuple[str, ...] =
     ``FACT_NAMES`` plus ``order``) into ``stored``.
 
     With ``with_action`` an ``action`` column says ``inserted``, ``updated``
-    or ``unchanged`` for each key.
+    or ``unchanged`` for each key. ``incoming`` is read more than once, so pass
+    a checkpoint when it is costly.
     """
-    zero = [F.lit(0).cast("bigint").alias(o) for o in order]
-    old = stored.select(*FACT_NAMES, F.lit(0).alias("__src"), *zero)
-    new = incoming.select(*FACT_NAMES, F.lit(1).alias("__src"), *[F.col(o).cast("bigint").alias(o) for o in order])
-    rank = F.struct(F.col("__src"), *[F.col(o) for o in order])
-    merged = old.unionByName(new).groupBy("transaction_id").agg(
-        F.max_by(F.struct(*FACT_NAMES), rank).alias("__row"),
-        F.max("__src").alias("__has_new"),
-        F.min("__src").alias("__has_old_if_zero"),
-    )
-    out = merged.select(F.col("__row.*"), "__has_new", "__has_old_if_zero")
-    if with_action:
-        out = out.withColumn("action", F.when(F.col("__has_new") == 0, "unchanged")
-                             .when(F.col("__has_old_if_zero") == 0, "updated").otherwise("inserted"))
-        return out.select(*FACT_NAMES, "action")
-    return out.select(*FACT_NAMES)
+    latest = latest_per_key(incoming, KEY, list(order), list(FACT_NAMES))
+    kept = stored.select(*FACT_NAMES).join(latest.select(KEY), KEY, "left_anti").select(*FACT_NAMES)
+    if not with_action:
+        return kept.unionByName(latest)
+    known = stored.select(KEY).join(latest.select(KEY), KEY, "left_semi").withColumn("__known", F.lit(True))
+    action = F.when(F.col("__known"), "updated").otherwise("inserted")
+    written = latest.join(known, KEY, "left").select(*FACT_NAMES, action.alias("action"))
+    return kept.withColumn("action", F.lit("unchanged")).unionByName(written)

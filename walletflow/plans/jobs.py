@@ -8,13 +8,13 @@ touch the input folder: they load a working copy of the warehouse in a fresh
 namespace under the shared folder (``spark.checkpoint.dir``) and return what
 they wrote, read back.
 
-A replayed load stamps its rows with the first midnight after the newest
-message in the dump, so replaying the same dump gives the same rows.
+Loads stamp their rows with ``run_time``, so replaying the same dump gives the
+same rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from walletflow.functions.json_codec import encode_transactions
 from walletflow.operators import insights, reports, topic_health
 from walletflow.operators.time_dimension import calendar_integrity as _calendar_integrity
-from walletflow.operators.time_dimension import load_calendar, rebuild_calendar
+from walletflow.operators.time_dimension import new_calendar_rows, rebuild_calendar
 from walletflow.operators.transform import DECODED, checked_messages, fact_rows, run_time_literal
 from walletflow.operators.upsert import merge_facts
 from walletflow.plans import loading
@@ -35,6 +35,9 @@ from walletflow.sources.warehouse import (
 )
 
 
+LOG = logging.getLogger(__name__)
+
+
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """An empty namespace of this run under the shared folder."""
     return Warehouse(spark, f"wf_{label.replace('-', '_')}_{uuid.uuid4().hex[:10]}", work_folder(spark, label))
@@ -63,13 +66,8 @@ def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(table(spark, tables_dir, "dim_time"), DIM_TIME_COLUMNS)
 
 
-def replay_stamp(messages: DataFrame):
-    """The first midnight after the newest arrival, as a literal column."""
-    newest = messages.agg(F.max("timestamp").alias("t")).first()["t"]
-    if newest is None:
-        return F.current_timestamp().cast("timestamp_ntz")
-    midnight = newest.replace(hour=0, minute=0, second=0, microsecond=0)
-    return run_time_literal(midnight + dt.timedelta(days=1))
+#: The load time that replays stamp on the rows they write.
+RUN_TIME = "2026-12-01 00:00:00"
 
 
 # ---------------------------------------------------------------- reports
@@ -135,6 +133,10 @@ def top_merchants(spark, tables_dir):
     return insights.top_merchants(facts(spark, tables_dir))
 
 
+def device_sharing_summary(spark, tables_dir):
+    return insights.device_sharing_summary(facts(spark, tables_dir))
+
+
 def shared_device_components(spark, tables_dir):
     return insights.shared_device_components(facts(spark, tables_dir))
 
@@ -148,8 +150,7 @@ def time_dimension_load(spark, tables_dir):
     """Append calendar rows for unseen fact times to a working copy of the
     calendar and return it."""
     wh = Warehouse.working_copy(spark, tables_dir, "calendar")
-    new = load_calendar(wh.calendar(), wh.facts().select("transaction_time"))
-    wh.replace(CALENDAR, new)
+    wh.append(CALENDAR, new_calendar_rows(wh.calendar(), wh.facts().select("transaction_time")))
     return wh.calendar()
 
 
@@ -217,9 +218,9 @@ def constraint_violations(spark, tables_dir):
     return topic_health.violations(checked_messages(transaction_messages(spark, tables_dir)))
 
 
-def transform_transactions(spark, tables_dir):
+def transform_transactions(spark, tables_dir, run_time: str = RUN_TIME):
     messages = transaction_messages(spark, tables_dir)
-    return fact_rows(checked_messages(messages), replay_stamp(messages))
+    return fact_rows(checked_messages(messages), run_time_literal(run_time))
 
 
 def load_counts(spark, tables_dir):
@@ -249,32 +250,49 @@ def transaction_versions(spark, tables_dir):
 
 
 # ---------------------------------------------------------------- loads
-def fact_upsert(spark, tables_dir):
-    """Merge the newest good version of each transaction into the facts,
-    with what happened to each key."""
+def fact_upsert(spark, tables_dir, run_time: str = RUN_TIME):
+    """Merge the newest good version of each transaction into the fact table
+    and say what happened to each key."""
     messages = transaction_messages(spark, tables_dir)
-    rows = fact_rows(checked_messages(messages), replay_stamp(messages))
-    return merge_facts(facts(spark, tables_dir), rows, with_action=True)
+    rows = fact_rows(checked_messages(messages), run_time_literal(run_time))
+    merged = merge_facts(facts(spark, tables_dir), rows.checkpoint(), with_action=True).checkpoint()
+    wh = fresh_warehouse(spark, "upsert")
+    wh.init()
+    wh.replace(FACTS, merged)
+    return merged
 
 
-def etl_run(spark, tables_dir):
+def load_outcome(spark, tables_dir, run_time: str = RUN_TIME):
+    """One all-or-nothing load, and what it did or which message stopped it."""
+    wh = Warehouse.working_copy(spark, tables_dir, "outcome")
+    try:
+        loading.etl_run(wh, transaction_messages(spark, tables_dir), run_time)
+    except loading.BadMessage:
+        pass  # the outcome says so
+    return wh.table(loading.OUTCOMES)
+
+
+def etl_run(spark, tables_dir, run_time: str = RUN_TIME):
     wh = Warehouse.working_copy(spark, tables_dir, "etl")
     messages = transaction_messages(spark, tables_dir)
-    loading.etl_run(wh, messages, replay_stamp(messages))
+    try:
+        loading.etl_run(wh, messages, run_time)
+    except loading.BadMessage as stopped:
+        LOG.error("nothing was loaded: %s", stopped)
     return wh.facts()
 
 
-def etl_quarantine_load(spark, tables_dir):
+def etl_quarantine_load(spark, tables_dir, run_time: str = RUN_TIME):
     wh = Warehouse.working_copy(spark, tables_dir, "etlq")
     messages = transaction_messages(spark, tables_dir)
-    loading.quarantine_load(wh, messages, replay_stamp(messages))
+    loading.quarantine_load(wh, messages, run_time)
     return wh.facts()
 
 
-def messages_to_daily_volume(spark, tables_dir):
+def messages_to_daily_volume(spark, tables_dir, run_time: str = RUN_TIME):
     wh = Warehouse.working_copy(spark, tables_dir, "e2e")
     messages = transaction_messages(spark, tables_dir)
-    loading.quarantine_load(wh, messages, replay_stamp(messages))
+    loading.quarantine_load(wh, messages, run_time)
     return reports.daily_transaction_volume(wh.facts(), wh.calendar())
 
 
@@ -290,11 +308,11 @@ def run_load_counts(spark, tables_dir):
     return loading.run_counts(loading.assign_runs(checked, runs), runs)
 
 
-def fact_upsert_by_date(spark, tables_dir):
+def fact_upsert_by_date(spark, tables_dir, run_time: str = RUN_TIME):
     wh = fresh_warehouse(spark, "upsert-by-date")
     write_facts_by_date(wh, facts(spark, tables_dir))
     messages = transaction_messages(spark, tables_dir)
-    upsert_by_date(wh, fact_rows(checked_messages(messages), replay_stamp(messages)))
+    upsert_by_date(wh, fact_rows(checked_messages(messages), run_time_literal(run_time)))
     return wh.table(FACTS_BY_DATE)
 
 
@@ -337,10 +355,16 @@ def activity_ingest(spark, tables_dir):
     return wh.table("user_activity")
 
 
+def activity_daily_summary(spark, tables_dir):
+    """Land the activity topic, then summarise it per account and day."""
+    from walletflow.operators.activity import daily_summary
+    return daily_summary(activity_ingest(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streaming
 def _txn_stream(spark, tables_dir):
     from walletflow.streaming.loads import message_stream
-    return message_stream(spark, tables_dir, "txn_messages*", max_files_per_trigger=1)
+    return message_stream(spark, f"{tables_dir}/txn_messages.parquet", max_files_per_trigger=1)
 
 
 def _stream_into_copy(spark, tables_dir, label, after=None):
@@ -369,7 +393,7 @@ def streaming_daily_volume(spark, tables_dir):
     """Keep a daily completed-volume table current while messages stream in."""
     wh = _stream_into_copy(spark, tables_dir, "stream-daily", _report_table(
         lambda w: reports.daily_transaction_volume(w.facts(), w.calendar()), "daily_volume"))
-    return reports.daily_transaction_volume(wh.facts(), wh.calendar())
+    return wh.table("daily_volume")
 
 
 def streaming_user_summary(spark, tables_dir):
@@ -391,6 +415,6 @@ def activity_stream_ingest(spark, tables_dir):
     """Stream the activity topic into the activity table."""
     from walletflow.streaming.loads import ACTIVITY, activity_load, message_stream
     wh = fresh_warehouse(spark, "stream-activity")
-    stream = message_stream(spark, tables_dir, "activity_messages*", max_files_per_trigger=1)
+    stream = message_stream(spark, f"{tables_dir}/activity_messages.parquet", max_files_per_trigger=1)
     activity_load(wh, stream, work_folder(spark, "stream-activity-checkpoint")).awaitTermination()
     return wh.table(ACTIVITY)

@@ -24,6 +24,11 @@ QUARANTINE = "quarantine"
 QUARANTINE_DDL = "partition int, offset bigint, value binary, reasons array<string>, loaded_at timestamp_ntz"
 
 
+OUTCOMES = "load_outcomes"
+OUTCOMES_DDL = ("outcome string, messages_read bigint, messages_bad bigint, rows_loaded bigint, "
+                "error_partition int, error_offset bigint, error_reasons array<string>")
+
+
 @dataclass
 class LoadReport:
     """What a load run read, rejected and submitted; ``written`` is false when
@@ -58,20 +63,37 @@ def write_batch(wh: Warehouse, checked: DataFrame, run_time) -> None:
     wh.replace(FACTS, merge_facts(wh.facts(), latest))
 
 
+class BadMessage(ValueError):
+    """A message that breaks a warehouse rule stopped an all-or-nothing load."""
+
+
+def _log_outcome(wh: Warehouse, outcome: str, counts: dict, bad=None) -> None:
+    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(OUTCOMES)} ({OUTCOMES_DDL}) USING parquet")
+    row = (outcome, counts["messages_read"], counts["messages_bad"],
+           counts["messages_read"] if outcome == "loaded" else 0,
+           *((bad["partition"], bad["offset"], bad["reasons"]) if bad else (None, None, None)))
+    wh.append(OUTCOMES, wh.spark.createDataFrame([row], OUTCOMES_DDL))
+
+
 def etl_run(wh: Warehouse, messages: DataFrame, run_time: dt.datetime | str) -> LoadReport:
     """One all-or-nothing load of the whole topic.
 
-    Creates missing tables, then checks every message; if any is bad nothing
-    is written and the report says so (see ``violations`` for which and
-    why). Otherwise calendar rows are appended before the facts are upserted.
+    Creates missing tables, then checks every message; if any is bad, nothing
+    is written and :class:`BadMessage` names the first one and its reasons.
+    Otherwise calendar rows are appended before the facts are upserted. Every
+    run adds a row to the table ``load_outcomes``.
     """
     wh.init()
     checked = checked_messages(messages, keep=("value",)).checkpoint()
     counts = _counts(checked)
     if counts["messages_bad"]:
-        return LoadReport(**counts, written=False)
+        bad = checked.filter("is_bad").orderBy("offset", "partition").select(
+            "partition", "offset", F.array_sort(F.array_distinct("reasons")).alias("reasons")).first()
+        _log_outcome(wh, "failed", counts, bad)
+        raise BadMessage(f"partition {bad['partition']}, offset {bad['offset']}: {', '.join(bad['reasons'])}")
     if counts["messages_read"]:
         write_batch(wh, checked, run_time)
+    _log_outcome(wh, "loaded" if counts["messages_read"] else "empty", counts)
     return LoadReport(**counts, written=counts["rows_submitted"] > 0)
 
 
@@ -85,11 +107,6 @@ def quarantine_load(wh: Warehouse, messages: DataFrame, run_time: dt.datetime |
     return LoadReport(**counts, written=True)
 
 
-# Run windows are joined to messages on the hour; at most this many
-# (run, hour) rows are broadcast, beyond it Spark shuffles both sides.
-BROADCAST_RUN_HOURS = 1_000_000
-
-
 def acting_runs(runs: DataFrame) -> DataFrame:
     """Successful runs in start order with ``seq`` and the previous acting
     run's start. The schedule holds one row per run (hours, not data), so
@@ -126,8 +143,6 @@ def assign_runs(checked: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("seq").cast("int").alias("run_seq"), "prev_start",
         F.explode(F.sequence(F.date_trunc("hour", "prev_start"), F.date_trunc("hour", "started_at"),
                              F.expr("INTERVAL 1 HOUR"))).alias("__hour"))
-    if hours.count() <= BROADCAST_RUN_HOURS:
-        hours = F.broadcast(hours)
     later = (checked.filter(F.col("timestamp") > F.lit(head["started_at"]).cast("timestamp_ntz"))
              .withColumn("__hour", F.date_trunc("hour", "timestamp"))
              .join(hours, "__hour")
@@ -178,7 +193,10 @@ def scheduled_runs(wh: Warehouse, messages: DataFrame, runs: DataFrame) -> DataF
     # The winning run is the latest one; its start doubles as the rank.
     latest = latest_per_key(rows, "transaction_id", ["run_started_at", "offset", "partition"],
                             ["partition", "offset", *FACT_NAMES]).checkpoint()
-    wh.append(CALENDAR, new_calendar_rows(wh.calendar(), latest))
+    # Each run adds the times of the versions it writes, also of those a later run replaces.
+    written = rows.groupBy("run_started_at", "transaction_id").agg(
+        F.max_by("transaction_time", F.struct("offset", "partition")).alias("transaction_time"))
+    wh.append(CALENDAR, new_calendar_rows(wh.calendar(), written))
     wh.replace(FACTS, merge_facts(wh.facts(), latest))
     counts = run_counts(assigned, runs)
     counts.write.mode("overwrite").saveAsTable(f"{wh.database}.{RUN_COUNTS}")

@@ -3,8 +3,8 @@
 ``fact_transactions`` (one row per transaction, latest version), ``dim_time``
 (one calendar row per distinct event time) and ``dim_users`` (declared, not
 loaded). Tables are written through the catalog, so any metastore-backed
-catalog can serve them; Spark refuses to overwrite a table while reading it,
-so a rewrite is staged in a sibling table first.
+catalog can serve them. A rewrite goes to a new folder, and the table is
+pointed at it once it is complete.
 """
 
 from __future__ import annotations
@@ -115,20 +115,20 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows with ``rows``, which may read the table itself.
 
-        The new rows are first written to a staging table of this run, which
-        also cuts the lineage; the staging table is dropped afterwards.
+        The new rows are written once, to a new folder, and the table is then
+        pointed at it. A failure before that leaves the table as it was.
         """
         columns = self.table(table).columns
-        staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-        rows.select(*columns).write.format("parquet").saveAsTable(f"{self.database}.{staging}")
-        try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {self.name(staging)}")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+        folder = work_folder(self.spark, table)
+        rows.select(*columns).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     def replace_dates(self, table: str, rows: DataFrame, emptied: list) -> None:
         """Rewrite only the ``transaction_date`` partitions present in ``rows``
-        and drop the ``emptied`` ones; other dates are not touched."""
+        and drop the ``emptied`` ones; other dates are not touched. The
+        staging copy is dropped only when all is done, so a failed rewrite
+        can be repeated from it."""
         columns = self.table(table).columns
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
         rows.select(*columns).write.format("parquet").saveAsTable(f"{self.database}.{staging}")
@@ -142,7 +142,7 @@ class Warehouse:
                                f"PARTITION (transaction_date = DATE'{day.isoformat()}')")
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
 
     # -- set-up from files -------------------------------------------------------
     @classmethod
