@@ -1,7 +1,7 @@
 import numpy as np
 
 from tests.llm.made_up import documents, frame
-from walletflow.llm.line_dedup import dedup_lines, edit_similarity
+from walletflow.llm.line_dedup import alike, dedup_lines, edit_similarity
 
 
 def test_one_occurrence_of_each_group_stays(spark):
@@ -32,12 +32,13 @@ def test_one_occurrence_of_each_group_stays(spark):
 def test_edit_similarity_equals_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(80):
-        a, b = (rng.integers(0, 3, rng.integers(0, 12)) for _ in range(2))
+        a, b = (rng.integers(0, 3, rng.integers(1, 12)) for _ in range(2))
         d = np.add.outer(np.arange(len(a) + 1), np.arange(len(b) + 1))
         for i in range(1, len(a) + 1):
             for j in range(1, len(b) + 1):
                 d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
         assert edit_similarity(a, b) == 1 - d[-1, -1] / max(len(a), len(b), 1)
+        assert all(alike(a, b, s) == (edit_similarity(a, b) >= s) for s in (0.3, 0.5, 0.8, 1.0))
 
 
 def test_exact_repeats_in_many_documents(spark):

@@ -157,6 +157,14 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return 1 - row[-1] / longer
 
 
+def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether :func:`edit_similarity` reaches ``similarity``; two bounds on it settle most pairs."""
+    longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
+    if len(a) == len(b) and (a == b).mean() >= similarity:
+        return True
+    return np.isin(longer, shorter).mean() >= similarity and edit_similarity(a, b) >= similarity
+
+
 def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """The links whose lines are alike word by word.
 
@@ -180,12 +188,12 @@ def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFram
     lines = docs.select("text").mapInArrow(read, "key bigint, words binary").groupBy("key").agg(F.min("words").alias("words"))
 
     @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+    def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
         both = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True))
-        return pd.Series([edit_similarity(x, y) >= similarity for x, y in both], dtype=bool)
+        return pd.Series([alike(x, y, similarity) for x, y in both], dtype=bool)
 
     other = lines.select(F.col("key").alias("leader"), F.col("words").alias("leader_words"))
-    return links.join(lines, "key").join(other, "leader").where(alike("words", "leader_words")).select("key", "leader")
+    return links.join(lines, "key").join(other, "leader").where(confirmed("words", "leader_words")).select("key", "leader")
 
 
 @F.pandas_udf(StringType())
