@@ -1,7 +1,8 @@
 import numpy as np
 
 from tests.llm.made_up import documents, frame
-from walletflow.llm.line_dedup import alike, dedup_lines, edit_similarity
+from walletflow.llm.line_dedup import alike, dedup_lines, edit_similarity, sim_hashes
+from walletflow.llm.text import mix
 
 
 def test_one_occurrence_of_each_group_stays(spark):
@@ -41,6 +42,17 @@ def test_edit_similarity_equals_the_plain_recurrence():
         assert all(alike(a, b, s) == (edit_similarity(a, b) >= s) for s in (0.3, 0.5, 0.8, 1.0))
 
 
+def test_sim_hash_bits_are_the_majority_of_the_words():
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 1300, dtype=np.uint64)
+    first, last = np.array([0, 3, 258, 514, 520]), np.array([3, 258, 514, 520, 1300])
+    found = sim_hashes(hashes, first, last)
+    for line, (a, b) in enumerate(zip(first, last, strict=True)):
+        for half in range(2):
+            words = [int.from_bytes(w.tobytes(), "big") for w in mix(hashes[a:b], half + 1)]
+            bits = [2 * sum(w >> i & 1 for w in words) > b - a for i in range(63)]
+            assert found[line, half] == sum(1 << i for i, bit in enumerate(bits) if bit)
+
+
 def test_exact_repeats_in_many_documents(spark):
     rows = documents(10)
     found = {r["doc_id"]: r["text"] for r in dedup_lines(frame(spark, rows), similarity=1.0).collect()}

@@ -21,6 +21,8 @@ BLOCKS, BLOCK_BITS = 6, 21
 #: Candidates that differ in more bits are not compared word by word.
 MOST_BITS = 24
 _SLOTS = 1 << 20
+#: For each byte, its bits in eight bytes of their own.
+_BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def _lines(batch: pa.RecordBatch) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,17 +41,24 @@ def _keys(words: tx.Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def sim_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """SimHashes (lines x 2, 63 bits each) of the words first to last of each line."""
+    """SimHashes (lines x 2, 63 bits each) of the words first to last of each line.
+
+    Each of the eight bits of a byte is counted in a byte of its own, so one
+    64-bit sum counts eight bits; such a sum takes at most 255 words.
+    """
     result = np.zeros((len(first), 2), np.int64)
     if len(first):
-        inside = np.repeat(first, last - first) + np.arange((last - first).sum()) - np.repeat(
-            np.cumsum(last - first) - (last - first), last - first
-        )
-        begins = np.cumsum(last - first) - (last - first)
+        sizes = last - first
+        begins = np.cumsum(sizes) - sizes
+        inside = np.arange(sizes.sum()) + np.repeat(first - begins, sizes)
+        pieces = -(-sizes // 255)
+        piece = np.cumsum(pieces) - pieces
+        cuts = (np.arange(pieces.sum()) - np.repeat(piece, pieces)) * 255 + np.repeat(begins, pieces)
         for half in range(2):
-            bits = np.unpackbits(tx.mix(hashes[inside], half + 1).view(np.uint8).reshape(-1, 8), axis=1)
-            ones = np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
-            most = (2 * ones > (last - first)[:, None]).astype(np.uint8)
+            octets = tx.mix(hashes[inside], half + 1).view(np.uint8).reshape(-1, 8)
+            sums = np.stack([np.add.reduceat(_BIT_LANES[octets[:, i]], cuts) for i in range(8)], axis=1)
+            ones = np.add.reduceat(sums.view(np.uint8), piece, axis=0, dtype=np.int32)
+            most = (2 * ones > sizes[:, None]).astype(np.uint8)
             most[:, 0] = 0
             result[:, half] = np.packbits(most, axis=1).view(">i8").ravel()
     return result
@@ -58,9 +67,11 @@ def sim_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches):
         words, rows, number, first, last = _lines(batch)
-        sims = sim_hashes(words.hashes, first, last)
+        keys = _keys(words, first, last)
+        _, once, same = np.unique(keys, return_index=True, return_inverse=True)
+        sims = sim_hashes(words.hashes, first[once], last[once])[same]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(_keys(words, first, last))]
+            [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(keys)]
             + [pa.array(np.ascontiguousarray(s)) for s in sims.T],
             names=["doc_id", "line", "key", "sim_a", "sim_b"],
         )
