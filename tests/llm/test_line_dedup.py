@@ -1,7 +1,8 @@
 import numpy as np
+import pandas as pd
 
 from tests.llm.made_up import documents, frame
-from walletflow.llm.line_dedup import alike, dedup_lines, edit_similarity, sim_hashes
+from walletflow.llm.line_dedup import alike, all_alike, dedup_lines, edit_similarity, sim_hashes
 from walletflow.llm.text import mix
 
 
@@ -42,6 +43,14 @@ def test_edit_similarity_equals_the_plain_recurrence():
         assert all(alike(a, b, s) == (edit_similarity(a, b) >= s) for s in (0.3, 0.5, 0.8, 1.0))
 
 
+def test_many_pairs_are_judged_like_single_ones():
+    rng = np.random.default_rng(3)
+    a, b = ([rng.integers(0, 3, rng.integers(3, 7), dtype=np.uint32) for _ in range(200)] for _ in range(2))
+    for similarity in (0.5, 0.8, 1.0):
+        found = all_alike(*(pd.Series([x.tobytes() for x in side]) for side in (a, b)), similarity)
+        assert found.tolist() == [edit_similarity(x, y) >= similarity for x, y in zip(a, b, strict=True)]
+
+
 def test_sim_hash_bits_are_the_majority_of_the_words():
     hashes = np.random.default_rng(2).integers(0, 1 << 63, 1300, dtype=np.uint64)
     first, last = np.array([0, 3, 258, 514, 520]), np.array([3, 258, 514, 520, 1300])

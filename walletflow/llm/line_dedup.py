@@ -64,7 +64,16 @@ def sim_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
     return result
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tx.slices(batches):
+        words, rows, number, first, last = _lines(batch)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(_keys(words, first, last))],
+            names=["doc_id", "line", "key"],
+        )
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches):
         words, rows, number, first, last = _lines(batch)
         keys = _keys(words, first, last)
@@ -83,7 +92,10 @@ def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     In each turn the first open line of every value leads; the lines close to
     it follow it and are done. Many near copies take one turn.
     """
-    value, key, a, b = (table.column(c).to_numpy() for c in ("value", "key", "sim_a", "sim_b"))
+    bucket, key, a, b = (table.column(c).to_numpy() for c in ("bucket", "key", "sim_a", "sim_b"))
+    block = bucket.astype(np.int64) % BLOCKS
+    half, place = np.divmod(block, BLOCKS // 2)
+    value = np.where(half == 0, a, b) >> place * BLOCK_BITS & (1 << BLOCK_BITS) - 1 | block << BLOCK_BITS
     leads = np.zeros(len(value), bool)
     followers, leaders = [], []
     open_rows = np.lexsort((key, value))
@@ -101,7 +113,7 @@ def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return leads, np.concatenate([*followers, open_rows]), np.concatenate([*leaders, open_rows])
 
 
-_CANDIDATES = "bucket int, value bigint, key bigint, sim_a bigint, sim_b bigint, leader bigint"
+_CANDIDATES = "bucket int, key bigint, sim_a bigint, sim_b bigint, leader bigint"
 
 
 def _reduce(table: pa.Table) -> pa.Table:
@@ -126,17 +138,15 @@ def candidate_links(lines: DataFrame) -> DataFrame:
     so a block value that very many lines share brings few rows to its task.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    half = BLOCKS // 2
     values = [
-        F.shiftrightunsigned(s, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) + (h * half + i) * (1 << BLOCK_BITS)
-        for h, s in enumerate(("sim_a", "sim_b"))
-        for i in range(half)
+        F.shiftrightunsigned(s, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+        for s in ("sim_a", "sim_b")
+        for i in range(BLOCKS // 2)
     ]
     return (
-        lines.select("key", "sim_a", "sim_b", F.explode(F.array(*values)).alias("value"))
+        lines.select("key", "sim_a", "sim_b", F.posexplode(F.array(*values)).alias("block", "value"))
         .select(
-            F.pmod(F.hash("value"), F.lit(parts)).alias("bucket"),
-            "value",
+            (F.pmod(F.hash("value"), F.lit(parts)) * BLOCKS + F.col("block")).alias("bucket"),
             "key",
             "sim_a",
             "sim_b",
@@ -176,11 +186,25 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return np.isin(longer, shorter).mean() >= similarity and edit_similarity(a, b) >= similarity
 
 
+def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
+    """:func:`alike` for many pairs of lines, given as the bytes of their 32-bit words."""
+    sizes = a.str.len().to_numpy(np.int64) // 4
+    result = np.zeros(len(a), bool)
+    even = np.flatnonzero((a.str.len() == b.str.len()).to_numpy())
+    if len(even):
+        same = np.frombuffer(b"".join(a.iloc[even]), np.uint32) == np.frombuffer(b"".join(b.iloc[even]), np.uint32)
+        begins = np.cumsum(sizes[even]) - sizes[even]
+        result[even] = np.add.reduceat(same, begins, dtype=np.int64) / sizes[even] >= similarity
+    for i in np.flatnonzero(~result):
+        result[i] = alike(np.frombuffer(a.iat[i], np.uint32), np.frombuffer(b.iat[i], np.uint32), similarity)
+    return result
+
+
 def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """The links whose lines are alike word by word.
 
     A bit for each of :data:`_SLOTS` key ranges tells which lines may be needed;
-    only their words are read again and joined.
+    only their words are read again and joined, as 32 bits of each word's hash.
     """
     slot = F.shiftrightunsigned("key", 44)
     needed = np.zeros(_SLOTS, bool)
@@ -193,15 +217,15 @@ def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFram
             keys = _keys(words, first, last)
             _, once = np.unique(keys, return_index=True)
             once = once[needed[keys[once].view(np.uint64) >> np.uint64(44)]]
-            found = [words.hashes[a:b] for a, b in zip(first[once], last[once], strict=True)]
+            short = (words.hashes >> np.uint64(32)).astype(np.uint32)
+            found = [short[a:b] for a, b in zip(first[once], last[once], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(keys[once]), tx.binary_column(found)], names=["key", "words"])
 
     lines = docs.select("text").mapInArrow(read, "key bigint, words binary").groupBy("key").agg(F.min("words").alias("words"))
 
     @F.pandas_udf("boolean")
     def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
-        both = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True))
-        return pd.Series([alike(x, y, similarity) for x, y in both], dtype=bool)
+        return pd.Series(all_alike(a, b, similarity), dtype=bool)
 
     other = lines.select(F.col("key").alias("leader"), F.col("words").alias("leader_words"))
     return links.join(lines, "key").join(other, "leader").where(confirmed("words", "leader_words")).select("key", "leader")
@@ -231,22 +255,28 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     be unique and not null.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = (
-        docs.select("doc_id", "text")
-        .mapInArrow(_scan, f"doc_id {id_type}, line bigint, key bigint, sim_a bigint, sim_b bigint")
+    texts = docs.select("doc_id", "text")
+    different = (
+        texts.mapInArrow(_signed, f"doc_id {id_type}, line bigint, key bigint, sim_a bigint, sim_b bigint")
+        .groupBy("key")
+        .agg(
+            F.min(F.struct("doc_id", "line")).alias("first"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min("sim_a").alias("sim_a"),
+            F.min("sim_b").alias("sim_b"),
+        )
         .checkpoint()
     )
-    different = lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.min("sim_a").alias("sim_a"), F.min("sim_b").alias("sim_b")
-    ).checkpoint()
     links = _confirmed(docs, candidate_links(different).checkpoint(), similarity)
     groups = connected_components(links, "key", "leader")
-    grouped = different.join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "first", F.coalesce("root", "key").alias("group")
+    grouped = (
+        different.join(groups.union(groups.select("root", "root").distinct()), F.col("key") == F.col("node"), "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("key", "first", F.coalesce("root", "key").alias("group"))
     )
     keepers = grouped.groupBy("group").agg(F.min("first").alias("keeper"))
     removed = (
-        lines.select("doc_id", "line", "key")
+        texts.mapInArrow(_occurrences, f"doc_id {id_type}, line bigint, key bigint")
         .join(grouped.join(keepers, "group").select("key", "keeper"), "key")
         .where(F.struct("doc_id", "line") != F.col("keeper"))
         .groupBy(F.col("doc_id").alias("__doc"))
