@@ -161,6 +161,29 @@ def candidate_links(lines: DataFrame) -> DataFrame:
     )
 
 
+def edit_distance(a: list, b: list) -> int:
+    """Least number of insertions, deletions and replacements between two lists.
+
+    Myers' bit vectors: bit i of ``up`` and ``down`` says whether the distance
+    grows or shrinks from the first i to the first i + 1 items of ``a``.
+    """
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict = {}
+    for i, item in enumerate(a):
+        places[item] = places.get(item, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for item in b:
+        equal = places.get(item, 0)
+        level = ((equal & up) + up ^ up) | equal | down
+        right_up, right_down = down | every & ~(level | up), level & up
+        distance += (right_up >> last & 1) - (right_down >> last & 1)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = (right_down | ~(level | right_up)) & every, right_up & level & every
+    return distance
+
+
 def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """1 - (least number of word insertions, deletions and replacements) / (words of the longer line)."""
     longer = max(len(a), len(b), 1)
@@ -169,21 +192,12 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
         same = a[::turn][:size] == b[::turn][:size]
         skip = size if same.all() else int(same.argmin())
         a, b = (x[skip:] if turn == 1 else x[: len(x) - skip] for x in (a, b))
-    steps = np.arange(len(b) + 1)
-    row = steps
-    for word in a:
-        new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (b != word))
-        row = np.minimum.accumulate(new - steps) + steps
-    return 1 - row[-1] / longer
+    return 1 - edit_distance(a.tolist(), b.tolist()) / longer
 
 
 def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether :func:`edit_similarity` reaches ``similarity``; two bounds on it settle most pairs."""
-    longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
-    if len(a) == len(b) and (a == b).mean() >= similarity:
-        return True
-    return np.isin(longer, shorter).mean() >= similarity and edit_similarity(a, b) >= similarity
+    """Whether :func:`edit_similarity` reaches ``similarity``; the lengths alone settle some pairs."""
+    return min(len(a), len(b)) >= similarity * max(len(a), len(b)) - 1e-9 and edit_similarity(a, b) >= similarity
 
 
 def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
