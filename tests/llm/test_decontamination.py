@@ -23,6 +23,28 @@ def test_copies_and_edited_copies_are_found_and_nothing_else(spark, monkeypatch)
     assert whole["last_word"] == 49 + len(items[0][1].split())
 
 
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    rng = random.Random(21)
+    items = [(i, prose(rng, 15 + i % 46, 10**6).split()) for i in range(120)]
+    rows, expected = [], set()
+    for i, words in items:
+        share = (0.05, 0.1, 0.15, 0.2)[i % 4]
+        copy = list(words)
+        for at in rng.sample(range(len(words)), round(share * len(words))):
+            copy[at] = f"other{rng.randrange(10**6)}"
+        rows.append((i, " ".join([prose(rng, 30), *copy, prose(rng, 30)])))
+        rows.append((1000 + i, " ".join(words)))  # a whole copy elsewhere makes the seeds that are left the common ones
+        seeds = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+        numbers = {w: n for n, w in enumerate({*words, *copy})}
+        score, _ = decontamination.alignment(*(np.array([numbers[w] for w in side]) for side in (words, copy)))
+        if score >= 0.6 * len(words) and any(tuple(copy[k : k + 5]) in seeds for k in range(len(copy) - 4)):
+            expected.add((i, i))
+    assert len(expected) > 90
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id bigint, text string")
+    found = decontamination.contaminated_passages(frame(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(1000 + i, i) for i, _ in items}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(50):

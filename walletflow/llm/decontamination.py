@@ -1,8 +1,7 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -10,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from walletflow.llm import text as tx
 
@@ -64,34 +62,6 @@ def _hits(words: tx.Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[maybe[found]], index[found]
 
 
-def seed_counts(docs: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """Occurrences of each distinct seed in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in tx.slices(batches):
-            words = tx.words_of(tx.texts_of(batch.column("text")), lower=True, plain=True)
-            total += np.bincount(_hits(words, seeds)[1], minlength=len(seeds))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counts = np.zeros(len(seeds), np.int64)
-    sums = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    for row in sums.collect():  # at most one row for each seed of the block
-        counts[row["seed"]] = row["n"]
-    return counts
-
-
-def rare_seeds(items: Items, counts: np.ndarray) -> Items:
-    """The rarer half of each item's seeds, with all that are as rare as its median."""
-    order = np.lexsort((counts, items.seed_item))
-    sizes = np.bincount(items.seed_item, minlength=len(items.ids))
-    middle = np.cumsum(sizes) - sizes + np.maximum(sizes - 1, 0) // 2
-    limit = counts[order][np.minimum(middle, len(order) - 1)]
-    rare = counts <= limit[items.seed_item]
-    return items._replace(seeds=items.seeds[rare], seed_item=items.seed_item[rare], seed_at=items.seed_at[rare])
-
-
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment score (match 1, mismatch and gap -1) and where it ends in ``passage``."""
     steps = np.arange(len(passage) + 1)
@@ -106,43 +76,57 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _matches(words: tx.Words, items: Items, distinct: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
-    """(text, item, score, first word, last word) of each item's best passage in each text."""
+def _places(words: tx.Words, items: Items, distinct: np.ndarray) -> np.ndarray:
+    """Sorted rows (text, item, place, seeds): where an item would begin by so many of its seeds."""
     first, seed = _hits(words, distinct)
     low, high = (np.searchsorted(items.seeds, distinct[seed], side) for side in ("left", "right"))
+    hit = np.repeat(np.arange(len(first)), high - low)
+    each = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - high, high - low)
     text = np.searchsorted(words.offsets, first, "right") - 1
-    begins = defaultdict(set)
-    for at, row, a, b in zip(first.tolist(), text.tolist(), low.tolist(), high.tolist(), strict=True):
-        for k in range(a, b):
-            begins[row, int(items.seed_item[k])].add(at - int(items.seed_at[k]))
-    for (row, number), places in begins.items():
-        item = items.words.hashes[items.words.offsets[number] : items.words.offsets[number + 1]]
-        size, ordered = len(item), sorted(places)
-        best = (0.0, 0, 0)
-        cuts = [0, *(i for i in range(1, len(ordered)) if ordered[i] - ordered[i - 1] > size), len(ordered)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            start = max(ordered[a] - size // 4, words.offsets[row])
-            stop = min(ordered[b - 1] + size + size // 4 + 1, words.offsets[row + 1])
-            exact = words.hashes[ordered[a] : ordered[a] + size] if ordered[a] >= start else item[:0]
-            if ordered[a] + size <= stop and np.array_equal(exact, item):
-                score, end = size, ordered[a] + size
-            else:
-                score, end = alignment(item, words.hashes[start:stop])
-                end += start
-            best = max(best, (score / size, int(end - size), int(end - 1)))
-        if best[0] >= LEAST_SCORE:
-            yield row, number, best[0], max(best[1] - int(words.offsets[row]), 0), best[2] - int(words.offsets[row])
+    places = np.stack([text[hit], items.seed_item[each], first[hit] - items.seed_at[each]], axis=1)
+    places = places[np.lexsort(places.T[::-1])]
+    new = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)])[: len(places)])
+    return np.column_stack([places[new], np.diff(np.append(new, len(places)))])
+
+
+def _matches(words: tx.Words, items: Items, distinct: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+    """(text, item, score, first word, last word) of each item's best passage in each text."""
+    places = _places(words, items, distinct)
+    sizes = np.diff(items.words.offsets)[places[:, 1]]
+    apart = (places[1:, :2] != places[:-1, :2]).any(axis=1) | (np.diff(places[:, 2]) > sizes[1:])
+    cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(places)] if len(places) else [0]
+    whole = places[:, 3] == sizes - SEED_WORDS + 1
+    found: dict[tuple[int, int], tuple[float, int, int]] = {}
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        row, number, low, _ = places[a].tolist()
+        size, high = int(sizes[a]), int(places[b - 1, 2])
+        if whole[a:b].any():
+            score, end = size, int(places[a + whole[a:b].argmax(), 2]) + size
+        else:
+            item = items.words.hashes[items.words.offsets[number] : items.words.offsets[number + 1]]
+            reach = int((1 - LEAST_SCORE) * size) + 1  # more words in between would cost too much
+            start = max(low - reach, int(words.offsets[row]))
+            passage = words.hashes[start : min(high + size + reach, int(words.offsets[row + 1]))]
+            if np.isin(item, passage).sum() < LEAST_SCORE * size:  # no alignment scores more than the common words
+                continue
+            score, end = alignment(item, passage)
+            end += start
+        if score / size >= LEAST_SCORE:
+            found[row, number] = max(found.get((row, number), (0.0, 0, 0)), (score / size, end - size, end - 1))
+    for (row, number), (score, first, last) in found.items():
+        begin = int(words.offsets[row])
+        yield row, number, score, max(first - begin, 0), last - begin
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents hold copies of benchmark items, also edited or paraphrased ones.
 
     Both texts are read as lower-case words without punctuation. Runs of
-    :data:`SEED_WORDS` words that an item shares with a document are its seeds;
-    the rarer half of them (by their count in all documents) mark passages,
-    which are then aligned with the item word by word. The benchmark is the
-    query set: it is taken in blocks of bounded size, each in one pass over all
-    documents, in which no row is shuffled.
+    :data:`SEED_WORDS` words that an item shares with a document are its seeds.
+    Every seed marks a passage, which is then aligned with the item word by
+    word: in an edited copy, a common phrase may be the only seed left. The
+    benchmark is the query set: it is taken in blocks of bounded size, each in
+    one pass over all documents, in which no row is shuffled.
 
     Returns doc_id, item_id, score (alignment score for each word of the item,
     1 for a copy), first_word and last_word of the best passage, counted from 0
@@ -172,7 +156,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = []
     for items in _blocks(benchmark):
-        distinct, index = np.unique(items.seeds, return_inverse=True)
-        if len(distinct):
-            found.append(search(rare_seeds(items, seed_counts(docs, distinct)[index])))
+        if len(items.seeds):
+            found.append(search(items))
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
