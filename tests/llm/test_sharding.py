@@ -29,3 +29,15 @@ def test_group_larger_than_a_shard_and_empty_table(spark):
     counts = Counter(r["shard"] for r in balanced_shards(frame(spark, rows), shards=10).collect())
     assert sorted(counts.values()) == [9] * 10
     assert balanced_shards(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_pairs_stay_together_beside_a_group_larger_than_a_shard(spark):
+    texts = ["same"] * 600 + [f"pair {i % 150}" for i in range(300)] + [f"own {i}" for i in range(900)]
+    rows = [(i * 7919 % 1800, t) for i, t in enumerate(texts)]
+    found = balanced_shards(frame(spark, rows), shards=10).collect()
+    texts_of, places = dict(rows), defaultdict(Counter)
+    for r in found:
+        places[texts_of[r["doc_id"]]][r["shard"]] += 1
+    assert sorted(Counter(r["shard"] for r in found).values()) == [180] * 10
+    assert sum(len(p) > 1 for t, p in places.items() if t.startswith("pair")) == 0
+    assert max(places["same"].values()) > 120
