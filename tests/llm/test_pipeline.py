@@ -22,3 +22,15 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     packed = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert not packed & {100, 101, 102}
     assert len(packed & set(range(80))) >= 78
+
+
+def test_documents_that_are_80_percent_alike_count_as_near_duplicates(spark, tmp_path):
+    rng = random.Random(15)
+    rows = []
+    for i in range(10):
+        words = prose(rng, 200, 10**6).split()
+        # 196 runs of five words each; replacing the last 20 words leaves 176 of 216 in common, 81 %
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-20] + prose(rng, 20, 10**6).split()))]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(0, 20, 2))
