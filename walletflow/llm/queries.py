@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletflow.llm.clustering import centroid_clusters
+from walletflow.llm.collocations import collocations
 from walletflow.llm.decontamination import contaminated_passages
 from walletflow.llm.line_dedup import dedup_lines
 from walletflow.llm.near_dedup import near_duplicates
@@ -13,6 +15,7 @@ from walletflow.llm.passages import repeated_passages
 from walletflow.llm.quality import quality_verdicts
 from walletflow.llm.sharding import balanced_shards
 from walletflow.llm.substring_dedup import remove_repeated_substrings
+from walletflow.llm.token_counts import token_counts
 from walletflow.llm.token_output import packed_sequences
 
 
@@ -65,5 +68,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, out of 16."""
+    return centroid_clusters(_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document."""
+    return token_counts(_table(spark, folder, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(_table(spark, folder, "documents"))
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
