@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ FREQUENT = 200_000
 #: Longer pre-tokens go by their digest.
 LONGEST_KEY = 32
 
-# How the vocabulary writes a space, and where no piece of it reaches across.
-_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-_PRE_TOKEN = re.compile(f"[ {_SPACE}]+[^ {_SPACE}\n]*|\n[^ {_SPACE}\n]*")
+_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # how the vocabulary writes a space
+_LETTER = "[A-Za-z\u00c0-\u024f]"
+_PRE_TOKEN = re.compile(rf"[ {_SPACE}]*+(?:{_LETTER}++(?=\W)|[^ {_SPACE}\n]++)|[ {_SPACE}]++|\n")
+_ACROSS = re.compile(rf"\n|[^{_SPACE}]{_SPACE}|{_LETTER}\W")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -31,32 +33,35 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @functools.cache
 def vocabulary(path: str) -> sentencepiece.SentencePieceProcessor:
-    """The vocabulary, checked to have no piece across two pre-tokens."""
+    """The vocabulary, checked to have no piece that reaches across two pre-tokens."""
     found = sentencepiece.SentencePieceProcessor(model_file=path)
     for i in range(found.get_piece_size()):
-        if "\n" in (piece := found.id_to_piece(i)) or _SPACE in piece.lstrip(_SPACE):
-            raise ValueError(f"piece {piece!r} of {path} reaches across pre-tokens")
+        special = found.is_control(i) or found.is_unknown(i) or found.is_byte(i)
+        if not special and _ACROSS.search(found.id_to_piece(i)):
+            raise ValueError(f"piece {found.id_to_piece(i)!r} of {path} reaches across pre-tokens")
     return found
 
 
 def pre_tokens(text: str | None) -> list[str]:
     """The parts of a text that are encoded independently of each other.
 
-    Each starts at a run of spaces or at a line feed. The vocabulary puts a space
-    before a text, so the first part starts with one too.
+    A part starts before spaces, after a plain word before punctuation, and on both
+    sides of a line feed. The vocabulary puts a space before every text.
     """
     return _PRE_TOKEN.findall(f" {text}") if text else []
 
 
 def piece_count(pre_token: str, path: str) -> int:
-    """The number of pieces of one pre-token; the space that the vocabulary puts before it is taken off again."""
-    if pre_token[0] == "\n":
-        return len(vocabulary(path).encode(pre_token)) - 1
-    return len(vocabulary(path).encode(pre_token[1:])) or 1
+    """The number of pieces of one pre-token.
+
+    A line feed before it, which joins with nothing, keeps it apart from the space
+    that the vocabulary puts first; both are one piece.
+    """
+    return len(vocabulary(path).encode(f"\n{pre_token}")) - 2
 
 
 def _key(pre_token: str) -> str:
-    """The pre-token itself, or a digest marked as no pre-token can be."""
+    """The pre-token itself, or for a long one a digest, which is longer than any short one."""
     if len(pre_token) <= LONGEST_KEY:
         return pre_token
     return "#" + hashlib.blake2b(pre_token.encode(), digest_size=16).hexdigest()
@@ -70,20 +75,21 @@ def distinct_pre_tokens(docs: DataFrame, path: str) -> DataFrame:
             uses: Counter[str] = Counter()
             for text in batch.column("text"):
                 uses.update(pre_tokens(text.as_py()))
+            long = [t if len(t) > LONGEST_KEY else None for t in uses]  # others are their own key
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_key(t) for t in uses], pa.string()), pa.array(uses, pa.string()), pa.array(uses.values(), pa.int64())],
-                names=["key", "pre_token", "uses"],
+                [pa.array([_key(t) for t in uses], pa.string()), pa.array(long, pa.string()), pa.array(uses.values(), pa.int64())],
+                names=["key", "long", "uses"],
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = [piece_count(t.as_py(), path) for t in batch.column("pre_token")]
+            pieces = [piece_count(t.as_py(), path) for t in pc.coalesce(batch.column("long"), batch.column("key"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("uses"), pa.array(pieces, pa.int64())], names=["key", "uses", "pieces"]
             )
 
-    found = docs.select("text").mapInArrow(collect, "key string, pre_token string, uses bigint")
-    distinct = found.groupBy("key").agg(F.any_value("pre_token").alias("pre_token"), F.sum("uses").alias("uses"))
+    found = docs.select("text").mapInArrow(collect, "key string, long string, uses bigint")
+    distinct = found.groupBy("key", "long").agg(F.sum("uses").alias("uses"))
     return distinct.mapInArrow(count, "key string, uses bigint, pieces bigint")
 
 
