@@ -34,6 +34,7 @@ _ENDS_WORD[[ord(" "), ord("\t")]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _RUN = [f"w{i}" for i in range(1, LONGEST + 1)]
+_RUNS = ", ".join(f"{name} bigint" for name in [*_RUN, "n"])
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,12 +105,12 @@ def frequent_filter(words: DataFrame, least: int) -> np.ndarray:
     return bits.ravel()
 
 
-def longest_runs(docs: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """(part, w1, ..., w4, n): the longest run at every place, with 0 behind its end.
+def longest_runs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(w1, ..., w4, n): the longest run at every place, with 0 behind its end.
 
     A run also ends before a word that is surely rare, since no phrase with that
-    word can be frequent. ``part`` keeps the runs from one pair of words together,
-    unless all its words are hot; then the next word has a say, and so on.
+    word can be frequent. Runs from one word stand together, so that they take
+    less room in a shuffle.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,30 +124,28 @@ def longest_runs(docs: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> Data
                 going = (run[i - 1, : len(keys) - i] != 0) & (pieces[: len(keys) - i] == pieces[i:])
                 run[i, : len(keys) - i] = np.where(going, keys[i:], 0)
             run = run[:, run[1] != 0]
-            part = tx.mix(run[0] + tx.mix(run[1], 1), 2)
-            spread = np.isin(run[0], hot) & np.isin(run[1], hot)
-            for i in range(2, LONGEST):
-                part = np.where(spread, tx.mix(part + run[i], i + 1), part)
-                spread &= np.isin(run[i], hot)
             whole = tx.mix(tx.mix(tx.mix(run[0]) + run[1]) + tx.mix(run[2], 1))
             first, counts = _sums(tx.mix(whole + run[3]))
-            columns = [part[first], *run[:, first]]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c.view(np.int64)) for c in map(np.ascontiguousarray, columns)), pa.array(counts)],
-                names=["part", *_RUN, "n"],
-            )
+            upper = np.uint64(32)
+            order = np.argsort(run[0, first] >> upper << upper | run[1, first] >> upper)
+            columns = np.ascontiguousarray(run[:, first[order]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(counts[order])], names=[*_RUN, "n"])
 
-    return docs.mapInArrow(runs, "part bigint, " + ", ".join(f"{w} bigint" for w in _RUN) + ", n bigint")
+    return docs.mapInArrow(runs, _RUNS)
 
 
 def node_flows(runs: DataFrame, hot: np.ndarray, least: int) -> DataFrame:
     """(w1, ..., w4, n) of every phrase of two to four words that occurs ``least`` times.
 
-    Each task has its runs in order, so a node's edges stand together and their sum
-    is its flow. Sums that other tasks or the next rows may add to are passed on
-    whatever their size and added up at the end.
+    Runs are dealt by their first word, after a hot one by the second too, after two
+    hot ones by the third too, and so on. Each task has its runs in order, so a
+    node's edges stand together and their sum is its flow. Sums that other tasks or
+    the next rows may add to are passed on whatever their size and added up at the end.
     """
-    signed = hot.view(np.int64)
+    all_hot, dealt = F.lit(True), [F.col("w1")]
+    for before, word in zip(_RUN, _RUN[1:], strict=False):
+        all_hot &= F.col(before).isin(hot.tolist())
+        dealt.append(F.when(all_hot, F.col(word)))
 
     def flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,10 +155,10 @@ def node_flows(runs: DataFrame, hot: np.ndarray, least: int) -> DataFrame:
             total = np.concatenate([[0], np.cumsum(batch.column("n").to_numpy())])
             new = np.ones(batch.num_rows, bool)
             new[1:] = run[0, 1:] != run[0, :-1]
-            shared = np.isin(run[0], signed)
+            shared = np.isin(run[0], hot)
             for length in range(2, LONGEST + 1):
                 new[1:] |= run[length - 1, 1:] != run[length - 1, :-1]
-                shared &= np.isin(run[length - 1], signed)
+                shared &= np.isin(run[length - 1], hot)
                 first = np.flatnonzero(new)
                 n = total[np.append(first[1:], batch.num_rows)] - total[first]
                 passed = (n >= least) | shared[first]
@@ -169,8 +168,7 @@ def node_flows(runs: DataFrame, hot: np.ndarray, least: int) -> DataFrame:
                 phrases[length:] = 0
                 yield pa.RecordBatch.from_arrays([*map(pa.array, phrases), pa.array(n[passed])], names=[*_RUN, "n"])
 
-    schema = ", ".join(f"{w} bigint" for w in _RUN) + ", n bigint"
-    sums = runs.repartition("part").sortWithinPartitions(*_RUN).mapInArrow(flows, schema)
+    sums = runs.repartition(*dealt).sortWithinPartitions(*_RUN).mapInArrow(flows, _RUNS)
     return sums.groupBy(*_RUN).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -249,8 +247,8 @@ def collocations(docs: DataFrame, least: int = 30, percent: int = 80, top: int =
     words = word_counts(texts).checkpoint()
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     everything = words.agg(F.sum("n")).first()[0] or 0
-    hot = np.array([r["key"] for r in words.where(F.col("n") > HOT_SHARE * everything).collect()], np.int64).view(np.uint64)
-    runs = longest_runs(texts, frequent_filter(words, least), hot)
+    hot = np.array([r["key"] for r in words.where(F.col("n") > HOT_SHARE * everything).collect()], np.int64)
+    runs = longest_runs(texts, frequent_filter(words, least))
     phrases = node_flows(runs, hot, least).checkpoint()
 
     frequent = words.where(F.col("n") >= least)
@@ -262,7 +260,9 @@ def collocations(docs: DataFrame, least: int = 30, percent: int = 80, top: int =
         word = frequent.select(F.col("key").alias(w), F.col("word").alias(f"{w}_word"), *(["lang"] if w == "w1" else []))
         found = found.join(word, w, "left")
     found = found.select("lang", F.concat_ws(" ", *[f"{w}_word" for w in _RUN]).alias("phrase"), "a", "l", "r", "score")
-    # Ranked in parts first, so that no task sorts a whole language.
-    parts = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    found = _best(_best(found.withColumn("part", parts), ["lang", "part"], top).drop("rank", "part"), ["lang"], top)
+    # Ranked in many parts first, then in fewer, so that no task sorts a whole language.
+    many = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for parts in (64 * many, 64, 1):
+        part = F.pmod(F.xxhash64("phrase"), F.lit(parts))
+        found = _best(found.withColumn("part", part), ["lang", "part"], top).drop("part")
     return found.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
