@@ -16,6 +16,13 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
 
 
+def iso_text(ts: Column) -> Column:
+    """``2024-03-10T02:30:00.000000``: six fraction digits, the same in every session time zone."""
+    text = ts.cast("string")  # without trailing zeros
+    fraction = F.rpad(F.coalesce(F.get(F.split(text, r"\."), F.lit(1)), F.lit("")), 6, "0")
+    return F.concat_ws(".", F.replace(F.substring_index(text, ".", 1), F.lit(" "), F.lit("T")), fraction)
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """The nine calendar columns of ``dim_time`` for a timestamp.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from walletflow.functions.calendar import iso_text
 from walletflow.schemas import TRANSACTION_FIELDS, WireField
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -81,7 +82,7 @@ def encode_transactions(facts: DataFrame) -> DataFrame:
     All thirteen wire keys are written, nulls as JSON null; numbers are the
     stored decimals and times ISO text with six fraction digits.
     """
-    time_text = F.date_format("transaction_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    time_text = F.when(F.col("transaction_time").isNotNull(), iso_text(F.col("transaction_time")))
     record = F.struct(*[
         (time_text if n == "transaction_time" else F.col(n)).alias(n)
         for n in (f.name for f in TRANSACTION_FIELDS)

@@ -23,14 +23,20 @@ def approx_daily_active_users(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_amount_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentile of completed
     amounts per category; each percentile is an amount of that category with
-    rank error at most ``1/accuracy`` of the count."""
-    completed = facts.filter(F.col("status") == COMPLETED)
-    cat = F.coalesce(F.col("category"), F.lit(UNCATEGORIZED)).alias("category")
-    out = completed.groupBy(cat).agg(
+    rank error at most ``1/accuracy`` of the count.
+
+    The sketch holds floating-point numbers, so a second pass finds the stored
+    amount next to each of its answers.
+    """
+    names = ("p50", "p90", "p99")
+    completed = facts.filter(F.col("status") == COMPLETED).select(
+        F.coalesce(F.col("category"), F.lit(UNCATEGORIZED)).alias("category"), "amount")
+    sketches = completed.groupBy("category").agg(
+        F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("__q"))
+    apart = [F.abs(F.col("amount").cast("double") - F.col("__q")[i]) for i in range(len(names))]
+    return completed.join(sketches, "category").groupBy("category").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("__q"))
-    return out.select("category", "transactions",
-                      *[F.col("__q")[i].cast("decimal(19,4)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+        *[F.min_by("amount", gap).cast("decimal(19,4)").alias(name) for name, gap in zip(names, apart, strict=True)])
 
 
 def top_merchants(facts: DataFrame, k: int = 20) -> DataFrame:

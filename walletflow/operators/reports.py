@@ -52,8 +52,7 @@ REPORTS = {
         order="year, month, day, currency, transaction_type"),
     "user_transaction_summary": Report(
         {"user_id": "cast(user_id AS int)", "total_transactions": _ROWS,
-         **{f"{word}_transactions": f"count_if(status = '{status}')"
-            for word, status in (("successful", "COMPLETED"), ("failed", "FAILED"))},
+         "successful_transactions": f"count_if({COMPLETED})", "failed_transactions": "count_if(status = 'FAILED')",
          "flagged_transactions": "count_if(is_flagged)", "total_amount": _TOTAL,
          "latest_transaction": "max(transaction_time)", "first_transaction": "min(transaction_time)"},
         keys=("user_id",), needs_calendar=False),
@@ -67,10 +66,10 @@ REPORTS = {
          "avg_transaction_size": _MEAN, "is_weekend": "is_weekend"},
         keys=("hour", "is_weekend"), condition=COMPLETED, order="hour, is_weekend"),
     "geographic_distribution": Report(
-        {**{f"{short}_rounded": f"cast(round({name}, 1) AS decimal(5,1))"
-            for short, name in (("lat", "latitude"), ("lng", "longitude"))},
+        {"lat_rounded": "cast(round(latitude, 1) AS decimal(5,1))",
+         "lng_rounded": "cast(round(longitude, 1) AS decimal(5,1))",
          "num_transactions": _ROWS, "total_amount": _TOTAL, "avg_amount": _MEAN},
-        keys=("lat_rounded", "lng_rounded"), condition=f"{COMPLETED} AND latitude + longitude IS NOT NULL",
+        keys=("lat_rounded", "lng_rounded"), condition=f"{COMPLETED} AND latitude IS NOT NULL AND longitude IS NOT NULL",
         order="num_transactions DESC, lat_rounded, lng_rounded", needs_calendar=False),
     "flagged_transactions": Report(
         {**_DATE, "flagged_count": _ROWS, "flagged_amount": _TOTAL, "transaction_type": "transaction_type"},

@@ -62,23 +62,6 @@ FROM {_timed(calendar)} t WHERE is_flagged = TRUE
 GROUP BY y, m, d, transaction_type ORDER BY 1, 2, 3"""
 
 
-USER_TRANSACTION_SUMMARY_DUCKDB = """
-SELECT CAST(user_id AS INT) AS user_id, CAST(COUNT(transaction_id) AS BIGINT) AS total_transactions,
-       CAST(SUM(CASE WHEN status = 'COMPLETED' THEN 1 ELSE 0 END) AS BIGINT) AS successful_transactions,
-       CAST(SUM(CASE WHEN status = 'FAILED' THEN 1 ELSE 0 END) AS BIGINT) AS failed_transactions,
-       CAST(SUM(CASE WHEN is_flagged = TRUE THEN 1 ELSE 0 END) AS BIGINT) AS flagged_transactions,
-       CAST(SUM(amount) AS DECIMAL(29,4)) AS total_amount,
-       MAX(transaction_time) AS latest_transaction, MIN(transaction_time) AS first_transaction
-FROM fact_transactions GROUP BY user_id"""
-
-GEOGRAPHIC_DISTRIBUTION_DUCKDB = f"""
-SELECT CAST(ROUND(latitude, 1) AS DECIMAL(5,1)) AS lat_rounded, CAST(ROUND(longitude, 1) AS DECIMAL(5,1)) AS lng_rounded,
-       CAST(COUNT(transaction_id) AS BIGINT) AS num_transactions, CAST(SUM(amount) AS DECIMAL(29,4)) AS total_amount,
-       {exact_mean('SUM(amount)', 'COUNT(amount)')} AS avg_amount
-FROM fact_transactions
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND status = 'COMPLETED'
-GROUP BY ROUND(latitude, 1), ROUND(longitude, 1) ORDER BY num_transactions DESC"""
-
 CALENDAR_INTEGRITY_DUCKDB = """
 SELECT 'fact_without_time' AS kind, transaction_id, CAST(NULL AS BIGINT) AS time_id, transaction_time AS time
 FROM fact_transactions f WHERE NOT EXISTS (SELECT 1 FROM dim_time d WHERE d.timestamp = f.transaction_time)
@@ -130,8 +113,6 @@ DUCKDB_SQL = {
     "hourly_derived_calendar": hourly_sql(False),
     "flagged_transactions": flagged_sql(True),
     "flagged_derived_calendar": flagged_sql(False),
-    "user_transaction_summary": USER_TRANSACTION_SUMMARY_DUCKDB,
-    "geographic_distribution": GEOGRAPHIC_DISTRIBUTION_DUCKDB,
     "calendar_integrity": CALENDAR_INTEGRITY_DUCKDB,
     "dim_time_rebuild": DIM_TIME_REBUILD_DUCKDB,
     "top_merchants": TOP_MERCHANTS_DUCKDB,

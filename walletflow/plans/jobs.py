@@ -14,6 +14,7 @@ same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -21,17 +22,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from walletflow.functions.json_codec import encode_transactions
 from walletflow.operators import insights, reports, topic_health
+from walletflow.operators.range_reports import reports_between
+from walletflow.operators.reconciliation import reconcile
 from walletflow.operators.time_dimension import calendar_integrity as _calendar_integrity
 from walletflow.operators.time_dimension import new_calendar_rows, rebuild_calendar
-from walletflow.operators.transform import DECODED, checked_messages, fact_rows, run_time_literal
+from walletflow.operators.transform import DECODED, checked_messages, fact_rows, latest_per_key, run_time_literal
 from walletflow.operators.upsert import merge_facts
 from walletflow.plans import loading
-from walletflow.schemas import TRANSACTION_TOPIC
+from walletflow.schemas import ACTIVITY_TOPIC, TRANSACTION_TOPIC
 from walletflow.sources import topics
 from walletflow.operators.layout import reflag, upsert_by_date, write_facts_by_date
-from walletflow.schemas import DIM_TIME_COLUMNS, FACT_COLUMNS
+from walletflow.schemas import DIM_TIME_COLUMNS, FACT_COLUMNS, FACT_NAMES
 from walletflow.sources.warehouse import (
-    CALENDAR, FACTS, FACTS_BY_DATE, Warehouse, conform, describe_schema, shared_folder, work_folder,
+    CALENDAR, FACTS, FACTS_BY_DATE, USERS, Warehouse, conform, describe_schema, shared_folder, work_folder,
 )
 
 
@@ -120,6 +123,14 @@ def refresh_report_views(spark, tables_dir):
     return spark.createDataFrame(rows, "view_name string, num_columns int")
 
 
+def reports_by_date(spark, tables_dir, first_date: str = "2026-11-24", last_date: str = "2026-11-30"):
+    """The six reports over a range of event dates, from the fact table split by date."""
+    wh = fresh_warehouse(spark, "range")
+    write_facts_by_date(wh, facts(spark, tables_dir))
+    first, last = (dt.date.fromisoformat(d) for d in (first_date, last_date))
+    return reports_between(wh.table(FACTS_BY_DATE), first, last)
+
+
 # ---------------------------------------------------------------- insights
 def approx_daily_active_users(spark, tables_dir):
     return insights.approx_daily_active_users(facts(spark, tables_dir))
@@ -141,6 +152,13 @@ def shared_device_components(spark, tables_dir):
     return insights.shared_device_components(facts(spark, tables_dir))
 
 
+def flagged_last_login(spark, tables_dir):
+    """The last login of the account before each flagged transaction, and whether it used the same device."""
+    from walletflow.operators.logins import with_last_login
+    flagged = facts(spark, tables_dir).filter("is_flagged").select("transaction_id", "user_id", "transaction_time", "device_id")
+    return with_last_login(flagged, activity_ingest(spark, tables_dir)).drop("device_id")
+
+
 # ---------------------------------------------------------------- calendar
 def calendar_integrity(spark, tables_dir):
     return _calendar_integrity(facts(spark, tables_dir), calendar(spark, tables_dir))
@@ -173,7 +191,7 @@ def warehouse_init(spark, tables_dir):
                   f"LOCATION '{tables_dir}/{name}.parquet'")
     wh.init()
     wh.init()
-    return describe_schema(spark)
+    return describe_schema(wh)
 
 
 def fact_table_by_date(spark, tables_dir):
@@ -249,6 +267,22 @@ def transaction_versions(spark, tables_dir):
     return topic_health.transaction_versions(checked_messages(transaction_messages(spark, tables_dir)))
 
 
+def warehouse_reconciliation(spark, tables_dir):
+    """Transactions whose latest good message is missing from the facts or stored differently."""
+    rows = fact_rows(checked_messages(transaction_messages(spark, tables_dir)), run_time_literal(RUN_TIME))
+    latest = latest_per_key(rows, "transaction_id", ["offset", "partition"], ["partition", "offset", *FACT_NAMES])
+    return reconcile(latest, facts(spark, tables_dir))
+
+
+def dead_letter_publish(spark, tables_dir):
+    """Publish every rejected message with its reasons to the dead-letter topic and read it back."""
+    from walletflow.sources import dead_letters
+    folder, servers = work_folder(spark, "dead-letters"), topics.brokers(spark)
+    checked = checked_messages(transaction_messages(spark, tables_dir), keep=("value",))
+    dead_letters.publish(dead_letters.dead_letters(checked), folder, servers)
+    return dead_letters.decode(dead_letters.read_published(spark, folder, bootstrap_servers=servers))
+
+
 # ---------------------------------------------------------------- loads
 def fact_upsert(spark, tables_dir, run_time: str = RUN_TIME):
     """Merge the newest good version of each transaction into the fact table
@@ -316,6 +350,15 @@ def fact_upsert_by_date(spark, tables_dir, run_time: str = RUN_TIME):
     return wh.table(FACTS_BY_DATE)
 
 
+def fact_upsert_by_key(spark, tables_dir, run_time: str = RUN_TIME):
+    """Upsert the topic into facts stored in buckets by transaction, which are not shuffled for it."""
+    from walletflow.operators.keyed import FACTS_BY_KEY, upsert_by_key, write_facts_by_key
+    wh = fresh_warehouse(spark, "upsert-by-key")
+    write_facts_by_key(wh, facts(spark, tables_dir))
+    upsert_by_key(wh, fact_rows(checked_messages(transaction_messages(spark, tables_dir)), run_time_literal(run_time)))
+    return wh.table(FACTS_BY_KEY)
+
+
 # ---------------------------------------------------------------- test data
 def generate_transactions(spark, tables_dir, n: int = 100_000, seed: int = 42):
     """Synthetic transactions, anchored at the newest arrival of the dump."""
@@ -355,6 +398,16 @@ def activity_ingest(spark, tables_dir):
     return wh.table("user_activity")
 
 
+def user_dimension_load(spark, tables_dir, run_time: str = RUN_TIME):
+    """Fill the user dimension with every account seen and its last login."""
+    from walletflow.operators.users import accounts_seen, merge_users
+    wh = fresh_warehouse(spark, "users")
+    wh.init()
+    seen = accounts_seen(facts(spark, tables_dir), activity_ingest(spark, tables_dir))
+    wh.replace(USERS, merge_users(wh.table(USERS), seen, run_time_literal(run_time)))
+    return wh.table(USERS)
+
+
 def activity_daily_summary(spark, tables_dir):
     """Land the activity topic, then summarise it per account and day."""
     from walletflow.operators.activity import daily_summary
@@ -362,25 +415,31 @@ def activity_daily_summary(spark, tables_dir):
 
 
 # ---------------------------------------------------------------- streaming
-def _txn_stream(spark, tables_dir):
+# ``state`` names what a streaming job keeps: its tables and its checkpoint. Called
+# again with the same name, the job resumes where it stopped; without one it starts afresh.
+def _stream(spark, tables_dir, name):
     from walletflow.streaming.loads import message_stream
-    return message_stream(spark, f"{tables_dir}/txn_messages.parquet", max_files_per_trigger=1)
+    return message_stream(spark, f"{tables_dir}/{name}.parquet", max_files_per_trigger=1)
+
 
+def _progress(wh):
+    """The folder with the checkpoint of the stream that writes to ``wh``."""
+    return f"{wh.location}-progress"
 
-def _stream_into_copy(spark, tables_dir, label, after=None):
+
+def _stream_into_copy(spark, tables_dir, label, state, after=None):
     from walletflow.streaming.loads import incremental_load
-    wh = Warehouse.working_copy(spark, tables_dir, label)
-    query = incremental_load(wh, _txn_stream(spark, tables_dir), work_folder(spark, f"{label}-checkpoint"), after)
-    query.awaitTermination()
+    wh = Warehouse.working_copy(spark, tables_dir, label, state=state)
+    incremental_load(wh, _stream(spark, tables_dir, "txn_messages"), _progress(wh), after).awaitTermination()
     return wh
 
 
-def incremental_etl(spark, tables_dir):
+def incremental_etl(spark, tables_dir, state: str | None = None):
     """Stream the transaction topic into a working copy of the warehouse,
     refreshing the report views after every micro-batch."""
     def refresh(wh):
         reports.register_views(spark, wh.name(FACTS), wh.name(CALENDAR))
-    return _stream_into_copy(spark, tables_dir, "stream-etl", refresh).facts()
+    return _stream_into_copy(spark, tables_dir, "stream-etl", state, refresh).facts()
 
 
 def _report_table(report, name):
@@ -389,32 +448,53 @@ def _report_table(report, name):
     return write
 
 
-def streaming_daily_volume(spark, tables_dir):
+def streaming_daily_volume(spark, tables_dir, state: str | None = None):
     """Keep a daily completed-volume table current while messages stream in."""
-    wh = _stream_into_copy(spark, tables_dir, "stream-daily", _report_table(
+    wh = _stream_into_copy(spark, tables_dir, "stream-daily", state, _report_table(
         lambda w: reports.daily_transaction_volume(w.facts(), w.calendar()), "daily_volume"))
     return wh.table("daily_volume")
 
 
-def streaming_user_summary(spark, tables_dir):
+def streaming_daily_volume_by_date(spark, tables_dir, state: str | None = None):
+    """Keep the daily completed volume current, recomputing only the dates that a micro-batch touches."""
+    from walletflow.streaming import by_date
+    wh = Warehouse.named(spark, "stream-by-date", state)
+    by_date.start_from(wh, facts(spark, tables_dir))
+    by_date.stream_by_date(wh, _stream(spark, tables_dir, "txn_messages"), _progress(wh)).awaitTermination()
+    return by_date.daily_volume(wh)
+
+
+def streaming_user_summary(spark, tables_dir, state: str | None = None):
     """Keep the per-account summary table current while messages stream in."""
-    wh = _stream_into_copy(spark, tables_dir, "stream-users", _report_table(
+    wh = _stream_into_copy(spark, tables_dir, "stream-users", state, _report_table(
         lambda w: reports.user_transaction_summary(w.facts()), "user_summary"))
     return wh.table("user_summary")
 
 
-def streaming_flag_alerts(spark, tables_dir):
+def streaming_flag_alerts(spark, tables_dir, state: str | None = None):
     """Alert once per good message that trips the suspicious-payment rule."""
     from walletflow.streaming.loads import flag_alerts
-    folder = work_folder(spark, "alerts")
-    flag_alerts(_txn_stream(spark, tables_dir), folder, work_folder(spark, "alerts-checkpoint")).awaitTermination()
-    return spark.read.parquet(folder)
+    wh = Warehouse.named(spark, "alerts", state)
+    flag_alerts(_stream(spark, tables_dir, "txn_messages"), f"{wh.location}/alerts", _progress(wh)).awaitTermination()
+    return spark.read.parquet(f"{wh.location}/alerts")
 
 
-def activity_stream_ingest(spark, tables_dir):
+def activity_stream_ingest(spark, tables_dir, state: str | None = None):
     """Stream the activity topic into the activity table."""
-    from walletflow.streaming.loads import ACTIVITY, activity_load, message_stream
-    wh = fresh_warehouse(spark, "stream-activity")
-    stream = message_stream(spark, f"{tables_dir}/activity_messages.parquet", max_files_per_trigger=1)
-    activity_load(wh, stream, work_folder(spark, "stream-activity-checkpoint")).awaitTermination()
+    from walletflow.streaming.loads import ACTIVITY, activity_load
+    wh = Warehouse.named(spark, "stream-activity", state)
+    activity_load(wh, _stream(spark, tables_dir, "activity_messages"), _progress(wh)).awaitTermination()
     return wh.table(ACTIVITY)
+
+
+def topic_archive(spark, tables_dir, state: str | None = None):
+    """Stream both topics into a lasting raw archive: live ones where the session names a broker, else their dumps."""
+    from walletflow.streaming.archive import archive_stream, archived
+    wh = Warehouse.named(spark, "archive", state)
+    servers = topics.brokers(spark)
+    if servers:
+        stream = topics.stream_kafka(spark, servers, TRANSACTION_TOPIC, ACTIVITY_TOPIC)
+    else:
+        stream = _stream(spark, tables_dir, "txn_messages").unionByName(_stream(spark, tables_dir, "activity_messages"))
+    archive_stream(wh, stream, _progress(wh)).awaitTermination()
+    return archived(wh)

@@ -11,10 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, Window, functions as F
 
 from walletflow.operators.time_dimension import new_calendar_rows
-from walletflow.operators.topic_health import load_counts
 from walletflow.operators.transform import checked_messages, fact_rows, latest_per_key, run_time_literal
 from walletflow.operators.upsert import merge_facts
 from walletflow.schemas import FACT_NAMES
@@ -41,8 +40,13 @@ class LoadReport:
     written: bool
 
 
-def _counts(checked: DataFrame) -> dict:
-    return load_counts(checked).first().asDict()
+def _checked_and_counted(messages: DataFrame) -> tuple[DataFrame, dict]:
+    """The checked messages, written once, and their counts, taken while they were written."""
+    seen = Observation()
+    checked = checked_messages(messages, keep=("value",)).observe(
+        seen, F.count(F.lit(1)).alias("messages_read"), F.count_if("is_bad").alias("messages_bad")).checkpoint()
+    counts = {"messages_read": 0, "messages_bad": 0} | seen.get
+    return checked, counts | {"rows_submitted": counts["messages_read"] - counts["messages_bad"]}
 
 
 def ensure_quarantine(wh: Warehouse) -> None:
@@ -50,17 +54,22 @@ def ensure_quarantine(wh: Warehouse) -> None:
     wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(QUARANTINE)} ({QUARANTINE_DDL}) USING parquet")
 
 
-def write_batch(wh: Warehouse, checked: DataFrame, run_time) -> None:
-    """Quarantine bad messages, then add calendar rows, then upsert facts."""
+def write_batch(wh: Warehouse, checked: DataFrame, run_time) -> int:
+    """Quarantine bad messages, then add calendar rows, then upsert facts.
+
+    Returns the number of transactions written, counted on the way.
+    """
     ensure_quarantine(wh)
     stamp = run_time if isinstance(run_time, Column) else run_time_literal(run_time)
     bad = checked.filter(F.col("is_bad")).select("partition", "offset", "value", "reasons",
                                                  stamp.alias("loaded_at"))
     wh.append(QUARANTINE, bad)
+    seen = Observation()
     latest = latest_per_key(fact_rows(checked, stamp), "transaction_id", ["offset", "partition"],
-                            ["partition", "offset", *FACT_NAMES]).checkpoint()
+                            ["partition", "offset", *FACT_NAMES]).observe(seen, F.count(F.lit(1)).alias("keys")).checkpoint()
     wh.append(CALENDAR, new_calendar_rows(wh.calendar(), latest))
     wh.replace(FACTS, merge_facts(wh.facts(), latest))
+    return seen.get.get("keys", 0)
 
 
 class BadMessage(ValueError):
@@ -70,7 +79,7 @@ class BadMessage(ValueError):
 def _log_outcome(wh: Warehouse, outcome: str, counts: dict, bad=None) -> None:
     wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(OUTCOMES)} ({OUTCOMES_DDL}) USING parquet")
     row = (outcome, counts["messages_read"], counts["messages_bad"],
-           counts["messages_read"] if outcome == "loaded" else 0,
+           counts["rows_submitted"] if outcome == "loaded" else 0,
            *((bad["partition"], bad["offset"], bad["reasons"]) if bad else (None, None, None)))
     wh.append(OUTCOMES, wh.spark.createDataFrame([row], OUTCOMES_DDL))
 
@@ -84,27 +93,26 @@ def etl_run(wh: Warehouse, messages: DataFrame, run_time: dt.datetime | str) ->
     run adds a row to the table ``load_outcomes``.
     """
     wh.init()
-    checked = checked_messages(messages, keep=("value",)).checkpoint()
-    counts = _counts(checked)
+    checked, counts = _checked_and_counted(messages)
     if counts["messages_bad"]:
         bad = checked.filter("is_bad").orderBy("offset", "partition").select(
             "partition", "offset", F.array_sort(F.array_distinct("reasons")).alias("reasons")).first()
         _log_outcome(wh, "failed", counts, bad)
         raise BadMessage(f"partition {bad['partition']}, offset {bad['offset']}: {', '.join(bad['reasons'])}")
-    if counts["messages_read"]:
-        write_batch(wh, checked, run_time)
+    keys = write_batch(wh, checked, run_time) if counts["messages_read"] else 0
     _log_outcome(wh, "loaded" if counts["messages_read"] else "empty", counts)
-    return LoadReport(**counts, written=counts["rows_submitted"] > 0)
+    return LoadReport(**counts, keys_written=keys, written=counts["rows_submitted"] > 0)
 
 
 def quarantine_load(wh: Warehouse, messages: DataFrame, run_time: dt.datetime | str) -> LoadReport:
     """Load every good message; bad ones go to the quarantine table with
-    their raw value and reasons and never shadow a good version."""
+    their raw value and reasons and never shadow a good version. What was read,
+    loaded and quarantined goes to the table ``load_outcomes``."""
     wh.init()
-    checked = checked_messages(messages, keep=("value",)).checkpoint()
-    counts = _counts(checked)
-    write_batch(wh, checked, run_time)
-    return LoadReport(**counts, written=True)
+    checked, counts = _checked_and_counted(messages)
+    keys = write_batch(wh, checked, run_time)
+    _log_outcome(wh, "loaded", counts)
+    return LoadReport(**counts, keys_written=keys, written=True)
 
 
 def acting_runs(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from walletflow.functions.calendar import ntz_literal
+from walletflow.functions.calendar import iso_text, ntz_literal
 from walletflow.schemas import ACTIVITY_TOPIC, TRANSACTION_TOPIC
 
 # Value lists the producer draws from.
@@ -137,7 +137,7 @@ def publish(spark: SparkSession, records: DataFrame, time_column: str, existing:
             topic: str, folder: str) -> DataFrame:
     """Append ``records`` as messages of ``topic`` to a dump folder."""
     with_seq = records.withColumn("seq", F.col("id")) if "id" in records.columns else records
-    iso = F.date_format(time_column, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    iso = iso_text(F.col(time_column))
     fields = [c for c in records.columns if c not in ("id", "seq")]
     record = F.struct(*[(iso if c == time_column else F.col(c)).alias(c) for c in fields])
     msgs = with_seq.select("seq", F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))

@@ -51,6 +51,26 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                      F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "key", "value")
 
 
+#: Session setting with the servers of a live broker, such as ``broker1:9092,broker2:9092``.
+BROKERS = "spark.walletflow.kafka.servers"
+
+
+def brokers(spark: SparkSession) -> str | None:
+    """The live broker that the session names, if any."""
+    return spark.conf.get(BROKERS, None)
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, *names: str) -> DataFrame:
+    """Live topics as a stream from their earliest offset, with the columns of a dump."""
+    df = (spark.readStream.format("kafka")
+          .option("kafka.bootstrap.servers", bootstrap_servers)
+          .option("subscribe", ",".join(names))
+          .option("startingOffsets", "earliest")
+          .load())
+    return df.select("topic", "partition", "offset",
+                     F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "key", "value")
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); repeated dump rows are copies."""
     return messages.dropDuplicates(MESSAGE_KEY)

@@ -25,6 +25,7 @@ FACTS = "fact_transactions"
 CALENDAR = "dim_time"
 USERS = "dim_users"
 FACTS_BY_DATE = "fact_transactions_by_date"
+FACTS_BY_KEY = "fact_transactions_by_key"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -124,50 +125,72 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
-    def replace_dates(self, table: str, rows: DataFrame, emptied: list) -> None:
-        """Rewrite only the ``transaction_date`` partitions present in ``rows``
-        and drop the ``emptied`` ones; other dates are not touched. The
-        staging copy is dropped only when all is done, so a failed rewrite
-        can be repeated from it."""
-        columns = self.table(table).columns
-        staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-        rows.select(*columns).write.format("parquet").saveAsTable(f"{self.database}.{staging}")
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    def replace_dates(self, table: str, rows: DataFrame, emptied: list, column: str = "transaction_date") -> None:
+        """Rewrite only the partitions of the dates in ``rows`` and drop the
+        ``emptied`` ones; files of other dates are not touched.
+
+        ``rows`` must not read the table: pass a checkpoint of what was merged.
+        """
+        conf = rows.sparkSession.conf  # a micro-batch has a session of its own
+        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (transaction_date) "
-                           f"SELECT * FROM {self.name(staging)}")
-            for day in emptied:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
-                               f"PARTITION (transaction_date = DATE'{day.isoformat()}')")
+            rows.select(*self.table(table).columns).write.mode("overwrite").insertInto(f"{self.database}.{table}")
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for day in emptied:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = DATE'{day.isoformat()}')")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     # -- set-up from files -------------------------------------------------------
     @classmethod
     def working_copy(cls, spark: SparkSession, tables_dir: str, label: str,
-                     tables=(FACTS, CALENDAR)) -> "Warehouse":
-        """A fresh warehouse under the shared folder, loaded from the Parquet
-        tables ``{tables_dir}/{name}.parquet``; the files are only read."""
-        wh = cls(spark, f"wf_{label.replace('-', '_')}_{uuid.uuid4().hex[:10]}", work_folder(spark, label))
+                     tables=(FACTS, CALENDAR), state: str | None = None) -> "Warehouse":
+        """A warehouse under the shared folder, loaded from the Parquet tables
+        ``{tables_dir}/{name}.parquet``; the files are only read.
+
+        It is a fresh one unless ``state`` names it: then the first call loads it
+        and later calls find it as it was left.
+        """
+        wh = cls.named(spark, label, state)
         wh.init()
         for table in tables:
-            columns = WAREHOUSE_TABLES[table]
-            wh.append(table, conform(spark.read.parquet(f"{tables_dir}/{table}.parquet"), columns))
+            if not wh.marked(table):
+                columns = WAREHOUSE_TABLES[table]
+                wh.replace(table, conform(spark.read.parquet(f"{tables_dir}/{table}.parquet"), columns))
+                wh.mark(table)
         return wh
 
+    @classmethod
+    def named(cls, spark: SparkSession, label: str, state: str | None = None) -> "Warehouse":
+        """The namespace that belongs to ``state``, or a fresh one."""
+        if state is None:
+            return cls(spark, f"wf_{label.replace('-', '_')}_{uuid.uuid4().hex[:10]}", work_folder(spark, label))
+        return cls(spark, f"wf_{state}", f"{shared_folder(spark)}/walletflow/{state}")
+
+    def mark(self, table: str) -> None:
+        """Note on the table that its first load is complete."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('walletflow.loaded' = 'true')")
+
+    def marked(self, table: str) -> bool:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where("key = 'walletflow.loaded'").count() > 0
 
-def describe_schema(spark: SparkSession) -> DataFrame:
-    """One row per declared column: table, column, position, type, nullability, key."""
-    rows = [
-        (table, c.name, i + 1, "string" if c.data_type == "string" else c.data_type, c.nullable, c.is_key)
-        for table, columns in WAREHOUSE_TABLES.items()
-        for i, c in enumerate(columns)
-    ]
-    return spark.createDataFrame(
+
+def describe_schema(wh: Warehouse) -> DataFrame:
+    """One row per column of the warehouse tables: table, column, position, type, nullability, key.
+
+    Names, order and types are those of the catalog. It keeps no keys and no
+    nullability of Parquet columns, so these are as declared.
+    """
+    declared = {(table, c.name): c for table, columns in WAREHOUSE_TABLES.items() for c in columns}
+    rows = []
+    for table in WAREHOUSE_TABLES:
+        for i, c in enumerate(wh.spark.catalog.listColumns(f"{wh.database}.{table}"), 1):
+            known = declared[table, c.name]
+            rows.append((table, c.name, i, c.dataType, known.nullable, known.is_key))
+    return wh.spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string, nullable boolean, is_key boolean")
 
 
 __all__ = ["Warehouse", "shared_folder", "work_folder", "conform", "describe_schema",
-           "FACTS", "CALENDAR", "USERS", "FACTS_BY_DATE", "DIM_TIME_COLUMNS"]
+           "FACTS", "CALENDAR", "USERS", "FACTS_BY_DATE", "FACTS_BY_KEY", "DIM_TIME_COLUMNS"]
