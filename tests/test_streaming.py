@@ -9,7 +9,8 @@ from tests.batches import HANDMADE, fresh_warehouse, message_frame, txn
 from tests.helpers import bag, diff
 from walletflow.plans import loading
 from walletflow.schemas import FACT_NAMES
-from walletflow.streaming.loads import flag_alerts, incremental_load, message_stream
+from walletflow.streaming.by_date import incremental_load
+from walletflow.streaming.loads import flag_alerts, message_stream
 
 
 def write_batches(spark, folder, batches):

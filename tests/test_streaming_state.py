@@ -21,6 +21,11 @@ def stream_of(spark, folder):
     return message_stream(spark, f"{folder}/*", max_files_per_trigger=1)
 
 
+def started(wh):
+    by_date.take_over(wh)
+    by_date.start_report(wh)
+
+
 def files_of(wh, table):
     """Every file of a date-split table with its time of change, by date."""
     found = {}
@@ -40,18 +45,18 @@ def test_a_batch_rewrites_only_the_dates_it_touches(spark, tmp_path):
     folder, progress = str(tmp_path / "dump"), str(tmp_path / "progress")
     put(spark, folder, "a", HANDMADE)
     wh = fresh_warehouse(spark, tmp_path / "streamed")
-    by_date.start_from(wh, wh.facts())
-    by_date.stream_by_date(wh, stream_of(spark, folder), progress).awaitTermination()
-    before = files_of(wh, by_date.FACTS), files_of(wh, by_date.REPORT)
+    started(wh)
+    by_date.incremental_load(wh, stream_of(spark, folder), progress).awaitTermination()
+    before = files_of(wh, by_date.DATED_FACTS), files_of(wh, by_date.REPORT)
     # t4 moves to another date and leaves its own without rows; t2 is no longer complete.
     put(spark, folder, "b", [txn("t4", 2, "INTERNATIONAL", 5000.01, "EUR", "COMPLETED", "2024-04-01T09:00:00"),
                              txn("t3", 1, "INTERNATIONAL", 5000.00, "EUR", "COMPLETED", "2024-04-01T08:00:00"),
                              txn("t2", 1, "PAYMENT", 10000.01, "USD", "FAILED", "2024-03-01T09:15:00"), b"made up and broken"],
         start_offset=50)
-    by_date.start_from(wh, wh.facts())  # a second start changes nothing
-    by_date.stream_by_date(wh, stream_of(spark, folder), progress).awaitTermination()
+    started(wh)  # a second start changes nothing
+    by_date.incremental_load(wh, stream_of(spark, folder), progress).awaitTermination()
     touched = {"2024-03-01", "2024-03-02", "2024-04-01"}
-    for old, table in zip(before, (by_date.FACTS, by_date.REPORT)):
+    for old, table in zip(before, (by_date.DATED_FACTS, by_date.REPORT)):
         new = files_of(wh, table)
         assert {d: f for d, f in old.items() if d not in touched} == {d: f for d, f in new.items() if d not in touched}
         assert all(old.get(d) != new.get(d) for d in touched) and "2024-03-02" not in new
@@ -63,27 +68,27 @@ def test_late_old_versions_and_replays_change_nothing(spark, tmp_path):
     folder = str(tmp_path / "dump")
     put(spark, folder, "new", [txn("t1", 1, "PAYMENT", 7.0, "USD", "COMPLETED", "2024-05-05T00:00:00")], start_offset=100)
     wh = fresh_warehouse(spark, tmp_path / "streamed")
-    by_date.start_from(wh, wh.facts())
-    by_date.stream_by_date(wh, stream_of(spark, folder), str(tmp_path / "p1")).awaitTermination()
+    started(wh)
+    by_date.incremental_load(wh, stream_of(spark, folder), str(tmp_path / "p1")).awaitTermination()
     put(spark, folder, "old", HANDMADE)
-    by_date.stream_by_date(wh, stream_of(spark, folder), str(tmp_path / "p1")).awaitTermination()
+    by_date.incremental_load(wh, stream_of(spark, folder), str(tmp_path / "p1")).awaitTermination()
     want = expected_report(spark, tmp_path / "batch", folder)
     assert bag(by_date.daily_volume(wh).collect()) == bag(want)
-    by_date.stream_by_date(wh, stream_of(spark, folder), str(tmp_path / "p2")).awaitTermination()
-    assert bag(by_date.daily_volume(wh).collect()) == bag(want) and wh.table(by_date.FACTS).count() == 8
+    by_date.incremental_load(wh, stream_of(spark, folder), str(tmp_path / "p2")).awaitTermination()
+    assert bag(by_date.daily_volume(wh).collect()) == bag(want) and wh.table(by_date.DATED_FACTS).count() == 8
 
 
 def test_a_stop_between_report_and_facts_is_mended_by_the_replay(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "dump")
     put(spark, folder, "a", HANDMADE)
     wh = fresh_warehouse(spark, tmp_path / "streamed")
-    by_date.start_from(wh, wh.facts())
+    started(wh)
     by_date.load_dates(wh, spark.read.parquet(f"{folder}/a"))
     put(spark, folder, "b", [txn("t1", 1, "PAYMENT", 1.0, "USD", "COMPLETED", "2024-04-01T09:00:00")], start_offset=50)
     whole = Warehouse.replace_dates
 
     def stopped(self, table, *rest):
-        if table == by_date.FACTS:
+        if table == by_date.DATED_FACTS:
             raise RuntimeError("made up for the test")
         whole(self, table, *rest)
 
@@ -102,9 +107,9 @@ def test_streamed_daily_volume_equals_the_batch_load_and_resumes(spark, sf001):
     state = f"resumed_{os.getpid()}"
     assert bag(jobs.streaming_daily_volume_by_date(spark, sf001, state).collect()) == bag(want)
     wh = Warehouse.named(spark, "", state)
-    before = files_of(wh, by_date.FACTS)
+    before = files_of(wh, by_date.DATED_FACTS)
     assert bag(jobs.streaming_daily_volume_by_date(spark, sf001, state).collect()) == bag(want)
-    assert files_of(wh, by_date.FACTS) == before  # nothing was left to do
+    assert files_of(wh, by_date.DATED_FACTS) == before  # nothing was left to do
 
 
 def test_archive_holds_every_message_once_byte_for_byte(spark, tmp_path):

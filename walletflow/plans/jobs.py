@@ -427,10 +427,14 @@ def _progress(wh):
     return f"{wh.location}-progress"
 
 
-def _stream_into_copy(spark, tables_dir, label, state, after=None):
-    from walletflow.streaming.loads import incremental_load
+def _stream_into_copy(spark, tables_dir, label, state, after=None, report=False):
+    from walletflow.streaming import by_date
     wh = Warehouse.working_copy(spark, tables_dir, label, state=state)
-    incremental_load(wh, _stream(spark, tables_dir, "txn_messages"), _progress(wh), after).awaitTermination()
+    by_date.take_over(wh)
+    if report:
+        by_date.start_report(wh, wh.calendar())
+    by_date.incremental_load(wh, _stream(spark, tables_dir, "txn_messages"), _progress(wh), after,
+                             by_calendar=report).awaitTermination()
     return wh
 
 
@@ -442,33 +446,29 @@ def incremental_etl(spark, tables_dir, state: str | None = None):
     return _stream_into_copy(spark, tables_dir, "stream-etl", state, refresh).facts()
 
 
-def _report_table(report, name):
-    def write(wh):
-        report(wh).write.mode("overwrite").saveAsTable(f"{wh.database}.{name}")
-    return write
-
-
 def streaming_daily_volume(spark, tables_dir, state: str | None = None):
     """Keep a daily completed-volume table current while messages stream in."""
-    wh = _stream_into_copy(spark, tables_dir, "stream-daily", state, _report_table(
-        lambda w: reports.daily_transaction_volume(w.facts(), w.calendar()), "daily_volume"))
-    return wh.table("daily_volume")
+    from walletflow.streaming.by_date import daily_volume
+    return daily_volume(_stream_into_copy(spark, tables_dir, "stream-daily", state, report=True))
 
 
 def streaming_daily_volume_by_date(spark, tables_dir, state: str | None = None):
-    """Keep the daily completed volume current, recomputing only the dates that a micro-batch touches."""
+    """Keep the daily completed volume current from the facts alone, without a calendar table."""
     from walletflow.streaming import by_date
+    from walletflow.streaming.loads import run_stream
     wh = Warehouse.named(spark, "stream-by-date", state)
-    by_date.start_from(wh, facts(spark, tables_dir))
-    by_date.stream_by_date(wh, _stream(spark, tables_dir, "txn_messages"), _progress(wh)).awaitTermination()
+    by_date.start_facts(wh, facts(spark, tables_dir))
+    by_date.start_report(wh)
+    run_stream(_stream(spark, tables_dir, "txn_messages"), lambda batch, _id: by_date.load_dates(wh, batch),
+               _progress(wh)).awaitTermination()
     return by_date.daily_volume(wh)
 
 
 def streaming_user_summary(spark, tables_dir, state: str | None = None):
     """Keep the per-account summary table current while messages stream in."""
-    wh = _stream_into_copy(spark, tables_dir, "stream-users", state, _report_table(
-        lambda w: reports.user_transaction_summary(w.facts()), "user_summary"))
-    return wh.table("user_summary")
+    def summarise(wh):
+        reports.user_transaction_summary(wh.facts()).write.mode("overwrite").saveAsTable(f"{wh.database}.user_summary")
+    return _stream_into_copy(spark, tables_dir, "stream-users", state, summarise).table("user_summary")
 
 
 def streaming_flag_alerts(spark, tables_dir, state: str | None = None):

@@ -170,7 +170,8 @@ class Warehouse:
 
     def mark(self, table: str) -> None:
         """Note on the table that its first load is complete."""
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('walletflow.loaded' = 'true')")
+        kind = self.spark.catalog.getTable(f"{self.database}.{table}").tableType
+        self.spark.sql(f"ALTER {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name(table)} SET TBLPROPERTIES ('walletflow.loaded' = 'true')")
 
     def marked(self, table: str) -> bool:
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where("key = 'walletflow.loaded'").count() > 0
