@@ -32,7 +32,7 @@ def documents(seed: int = 1) -> list[tuple[int, str | None]]:
     texts += [edited(rng, rng.choice(plain[10:16]), rng.randrange(1, 6)) for _ in range(40)]
     texts += [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for _ in range(8)]
     texts += [None, None, "", "", " ", "\n\n", "One", "one", "one two three", "é ü ß " * 30, "a" * 400, "b" * 49, "b" * 49]
-    texts += ["a a a a a a a " * 40, "ONE two\tthree\x0bfour five six \x00 seven", prose(rng, 4000), "x\r\ny\r\n" * 30]
+    texts += ["a a a a a a a " * 40, "ONE two\tthree\x0bfour five six \x00 seven", prose(rng, 4000), "x\r\ny\r\n" * 30, "hello <|endoftext|> world<|endoftext|>"]
     rng.shuffle(texts)
     ids = rng.sample(range(10**6), len(texts))
     return list(zip(ids, texts, strict=True))

@@ -8,7 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+#: Texts are worked on in slices of this size, which bounds what a task holds.
+SLICE_BYTES = 1 << 20
+_LARGEST_TABLE = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SEPARATOR = np.zeros(256, bool)
@@ -26,7 +28,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
         table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if size <= SLICE_BYTES + 1:
+        if size <= _LARGEST_TABLE + 1:
             _powers[base] = table
     return table[:size]
 
@@ -96,7 +98,7 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of a few megabytes of text, or one longer text each."""
+    """The same rows in pieces of about a megabyte of text, or one longer text each."""
     for batch in batches:
         sizes = np.diff(texts_of(batch.column(column)).offsets)
         part = np.cumsum(sizes) // SLICE_BYTES

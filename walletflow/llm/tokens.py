@@ -12,6 +12,8 @@ import numpy as np
 import tiktoken
 
 END_OF_TEXT = 2
+#: What the vocabulary reads as one token, also inside a text.
+_SPECIAL = {"<|endoftext|>": 50256}
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -28,12 +30,12 @@ def vocabulary_path(folder: str | None = None) -> str:
 def encoding(path: str) -> tiktoken.Encoding:
     lines = Path(path).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_SPECIAL)
 
 
 def document_ids(text: str | None, path: str) -> np.ndarray:
     """The ids of a whole text (null: none), then :data:`END_OF_TEXT`."""
-    ids = encoding(path).encode_to_numpy(text or "", disallowed_special=())
+    ids = encoding(path).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, END_OF_TEXT).astype("<u4")
 
 
