@@ -429,7 +429,8 @@ def _progress(wh):
 
 def _stream_into_copy(spark, tables_dir, label, state, after=None, report=False):
     from walletflow.streaming import by_date
-    wh = Warehouse.working_copy(spark, tables_dir, label, state=state)
+    wh = Warehouse.working_copy(spark, tables_dir, label, tables=(CALENDAR,), state=state)
+    by_date.start_facts(wh, facts(spark, tables_dir))
     by_date.take_over(wh)
     if report:
         by_date.start_report(wh, wh.calendar())
