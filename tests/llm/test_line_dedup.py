@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pandas as pd
 
@@ -77,5 +79,39 @@ def test_exact_repeats_in_many_documents(spark):
     assert found == expected
 
 
+def test_most_near_duplicates_are_found(spark):
+    """Pairs at exactly 80 %: words replaced, left out or put in, in lines of 5 to 40 words."""
+    rng = random.Random(5)
+    rows, pairs = [], 0
+    for words in (5, 10, 15, 20, 40):
+        for _ in range(300):
+            line = [f"{rng.choice('abcdef')}{rng.randrange(2000):x}" for _ in range(words)]
+            copy = list(line)
+            for at in sorted(rng.sample(range(words), words // 5), reverse=True):
+                copy[at : at + 1] = rng.choice(([f"new{rng.randrange(10**6)}"], []))
+            rows += [(2 * pairs, " ".join(line)), (2 * pairs + 1, " ".join(copy))]
+            pairs += 1
+    found = {r["doc_id"]: r["removed_lines"] for r in dedup_lines(frame(spark, rows)).collect()}
+    assert not any(found[2 * i] for i in range(pairs))
+    for size in range(5):
+        assert sum(found[2 * i + 1] for i in range(300 * size, 300 * size + 300)) >= 255
+    assert sum(found.values()) >= 0.9 * pairs
+
+
+def test_lines_unlike_their_leader_still_find_each_other(spark):
+    """Two lines that differ in one word, and one that is just under 80 % like both."""
+    rng = random.Random(6)
+    rows = []
+    for group in range(100):
+        line = [f"common{group}x{i}" for i in range(20)]
+        far, near = list(line), list(line)
+        for at in rng.sample(range(20), 5):
+            far[at] = f"other{rng.randrange(10**6)}"
+        near[0] = f"near{group}"
+        rows += [(3 * group + i, " ".join(text)) for i, text in enumerate((line, near, far))]
+    found = {r["doc_id"]: r["removed_lines"] for r in dedup_lines(frame(spark, rows)).collect()}
+    assert sum(found[3 * i + 1] for i in range(100)) >= 97
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, documents()).limit(0)).count() == 0

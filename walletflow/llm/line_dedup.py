@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups."""
+"""Fuzzy line deduplication: sampled word runs, SimHash, edit similarity and connected groups."""
 
 from __future__ import annotations
 
@@ -16,11 +16,14 @@ from walletflow.operators.components import connected_components
 
 #: Lines of fewer words are left alone.
 LEAST_WORDS = 3
-#: A SimHash has six blocks of 21 bits: lines that differ in at most five bits share a block.
-BLOCKS, BLOCK_BITS = 6, 21
-#: Candidates that differ in more bits are not compared word by word.
-MOST_BITS = 24
+#: A line is looked up by so many of its runs of two and of three words.
+SAMPLES = {2: 6, 3: 3}
+#: Candidates that differ in more of 126 SimHash bits are not compared word by word; 99 % of pairs at 80 % differ in fewer.
+MOST_BITS = 36
+#: Groups are worked on in so many buckets for each shuffle partition, which bounds what a task holds.
+BUCKETS = 8
 _SLOTS = 1 << 20
+_ODD = [int(x) | 1 for x in tx.mix(np.arange(max(SAMPLES.values()), dtype=np.uint64), 9)]
 #: For each byte, its bits in eight bytes of their own.
 _BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
@@ -64,6 +67,33 @@ def sim_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
     return result
 
 
+def sampled_runs(words: tx.Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One row for each line with the runs of words it is looked up by, as :data:`SAMPLES` says.
+
+    Each function draws the run with the least random value of all runs in the
+    line, so lines with many common runs mostly draw a common one. Runs of under
+    12 letters are less likely to be drawn: many unlike lines share them.
+    """
+    columns = []
+    letters = np.concatenate([[0], np.cumsum(np.minimum(words.ends - words.starts, 12))])
+    for width, draws in SAMPLES.items():
+        sizes = last - first - width + 1
+        begins = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(first - begins, sizes)
+        runs = words.hashes[at]
+        for i in range(1, width):
+            runs = tx.mix(runs) + words.hashes[at + i]
+        runs = tx.mix(runs)
+        weight = np.exp2(-0.7 * np.minimum(letters[at + width] - letters[at], 12)).astype(np.float32)
+        name = runs & np.uint64(0xFFFFFFFF)
+        for draw in range(draws):
+            uniform = ((runs * np.uint64(_ODD[draw]) >> np.uint64(40)).astype(np.float32) + 0.5) / (1 << 24)
+            value = (-np.log(uniform) * weight).view(np.uint32).astype(np.uint64)
+            least = np.minimum.reduceat(value << np.uint64(32) | name, begins) if len(begins) else name
+            columns.append((least & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
+    return np.stack(columns, axis=1)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches):
         words, rows, number, first, last = _lines(batch)
@@ -79,23 +109,22 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _keys(words, first, last)
         _, once, same = np.unique(keys, return_index=True, return_inverse=True)
         sims = sim_hashes(words.hashes, first[once], last[once])[same]
+        runs = sampled_runs(words, first[once], last[once])[same]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(keys)]
-            + [pa.array(np.ascontiguousarray(s)) for s in sims.T],
-            names=["doc_id", "line", "key", "sim_a", "sim_b"],
+            + [pa.array(np.ascontiguousarray(s)) for s in sims.T]
+            + [tx.list_column(runs.ravel(), np.arange(len(runs) + 1) * runs.shape[1])],
+            names=["doc_id", "line", "key", "sim_a", "sim_b", "runs"],
         )
 
 
 def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Among rows of each block value: (leader?, follower rows, their leaders).
+    """Among rows of each run: (leader?, follower rows, their leaders).
 
-    In each turn the first open line of every value leads; the lines close to
+    In each turn the first open line of every run leads; the lines close to
     it follow it and are done. Many near copies take one turn.
     """
-    bucket, key, a, b = (table.column(c).to_numpy() for c in ("bucket", "key", "sim_a", "sim_b"))
-    block = bucket.astype(np.int64) % BLOCKS
-    half, place = np.divmod(block, BLOCKS // 2)
-    value = np.where(half == 0, a, b) >> place * BLOCK_BITS & (1 << BLOCK_BITS) - 1 | block << BLOCK_BITS
+    value, key, a, b = (table.column(c).to_numpy() for c in ("run", "key", "sim_a", "sim_b"))
     leads = np.zeros(len(value), bool)
     followers, leaders = [], []
     open_rows = np.lexsort((key, value))
@@ -113,7 +142,7 @@ def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return leads, np.concatenate([*followers, open_rows]), np.concatenate([*leaders, open_rows])
 
 
-_CANDIDATES = "bucket int, key bigint, sim_a bigint, sim_b bigint, leader bigint"
+_CANDIDATES = "bucket int, run bigint, key bigint, sim_a bigint, sim_b bigint, leader bigint"
 
 
 def _reduce(table: pa.Table) -> pa.Table:
@@ -131,22 +160,20 @@ def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def candidate_links(lines: DataFrame) -> DataFrame:
-    """(key, leader) of lines that share a SimHash block and differ in few bits.
+    """(key, leader) of lines that were drawn the same run of words and differ in few SimHash bits.
 
-    ``lines`` has one row (key, sim_a, sim_b) for each different line. Near
+    ``lines`` has one row (key, sim_a, sim_b, runs) for each different line. Near
     copies are reduced to one leader within each partition before the shuffle,
-    so a block value that very many lines share brings few rows to its task.
+    so a run that very many near copies share brings few rows to its task.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = [
-        F.shiftrightunsigned(s, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-        for s in ("sim_a", "sim_b")
-        for i in range(BLOCKS // 2)
-    ]
+    run = F.shiftleft(F.col("draw").cast("bigint"), 32).bitwiseOR(F.col("name").bitwiseAND(F.lit(0xFFFFFFFF)))
     return (
-        lines.select("key", "sim_a", "sim_b", F.posexplode(F.array(*values)).alias("block", "value"))
+        lines.select("key", "sim_a", "sim_b", F.posexplode("runs").alias("draw", "name"))
+        .select(run.alias("run"), "key", "sim_a", "sim_b")
         .select(
-            (F.pmod(F.hash("value"), F.lit(parts)) * BLOCKS + F.col("block")).alias("bucket"),
+            F.pmod(F.hash("run"), F.lit(parts * BUCKETS)).alias("bucket"),
+            "run",
             "key",
             "sim_a",
             "sim_b",
@@ -215,9 +242,10 @@ def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
 
 
 def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The links whose lines are alike word by word.
+    """Links between lines that are alike word by word.
 
-    A bit for each of :data:`_SLOTS` key ranges tells which lines may be needed;
+    Lines that turn out unlike their leader are compared again with each
+    other, until each has followed or led. A bit for each of :data:`_SLOTS` key ranges tells which lines may be needed;
     only their words are read again and joined, as 32 bits of each word's hash.
     """
     slot = F.shiftrightunsigned("key", 44)
@@ -241,8 +269,33 @@ def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFram
     def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(all_alike(a, b, similarity), dtype=bool)
 
+    def search_again(table: pa.Table) -> pa.Table:
+        return _alike_among(table, similarity)
+
     other = lines.select(F.col("key").alias("leader"), F.col("words").alias("leader_words"))
-    return links.join(lines, "key").join(other, "leader").where(confirmed("words", "leader_words")).select("key", "leader")
+    judged = (
+        links.join(lines, "key")
+        .join(other, "leader")
+        .withColumn("alike", confirmed("words", "leader_words"))
+        .select("key", "leader", "alike", F.when(~F.col("alike"), F.col("words")).alias("words"))
+        .checkpoint()
+    )
+    again = judged.where("NOT alike").groupBy("leader").applyInArrow(search_again, "key bigint, leader bigint")
+    return judged.where("alike").select("key", "leader").union(again)
+
+
+def _alike_among(table: pa.Table, similarity: float) -> pa.Table:
+    """(key, leader) among lines given with their words: the first open line leads those alike, in turns."""
+    keys, words = table.column("key").to_numpy(), table.column("words").to_pandas()
+    open_rows = np.argsort(keys)
+    followers, leaders = [keys[:0]], [keys[:0]]
+    while len(open_rows) > 1:
+        leader, rest = open_rows[0], open_rows[1:]
+        same = all_alike(words.iloc[rest].reset_index(drop=True), pd.Series([words.iat[leader]] * len(rest)), similarity)
+        followers.append(keys[rest[same]])
+        leaders.append(np.full(same.sum(), keys[leader]))
+        open_rows = rest[~same]
+    return pa.table({"key": np.concatenate(followers), "leader": np.concatenate(leaders)})
 
 
 @F.pandas_udf(StringType())
@@ -258,9 +311,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of every line, and of every group of lines that are nearly alike.
 
     Lines are compared as lower-case words without punctuation; those of fewer
-    than :data:`LEAST_WORDS` words stay. Lines with a common SimHash block are
-    candidates, linked when the edit similarity of their words is at least
-    ``similarity``; linked lines form groups, directly or through others. The
+    than :data:`LEAST_WORDS` words stay. Lines that were drawn a common run of
+    words and have close SimHashes are candidates, linked when the edit
+    similarity of their words is at least ``similarity``; linked lines form groups, directly or through others. The
     occurrence with the smallest doc_id, then line number, stays.
 
     Returns the columns of ``docs`` with the remaining text, and removed_lines,
@@ -271,13 +324,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     different = (
-        texts.mapInArrow(_signed, f"doc_id {id_type}, line bigint, key bigint, sim_a bigint, sim_b bigint")
+        texts.mapInArrow(_signed, f"doc_id {id_type}, line bigint, key bigint, sim_a bigint, sim_b bigint, runs array<int>")
         .groupBy("key")
         .agg(
             F.min(F.struct("doc_id", "line")).alias("first"),
             F.count(F.lit(1)).alias("copies"),
             F.min("sim_a").alias("sim_a"),
             F.min("sim_b").alias("sim_b"),
+            F.min("runs").alias("runs"),
         )
         .checkpoint()
     )
