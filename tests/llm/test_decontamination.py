@@ -45,6 +45,17 @@ def test_edited_copies_are_found_as_by_aligning_everything(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(1000 + i, i) for i, _ in items}
 
 
+def test_short_items_are_found_whole(spark):
+    rows = [(1, "The Capital of Mongolia, of course"), (2, "capital of the country"), (3, "one two three four"), (4, None)]
+    items = [(7, "capital of Mongolia?"), (8, "one two three four"), (9, "of"), (10, None), (11, "Capital of Mongolia")]
+    for id_type in ("int", "bigint", "string"):
+        benchmark = spark.createDataFrame(items, "item_id bigint, text string").selectExpr(f"CAST(item_id AS {id_type}) item_id", "text")
+        found = decontamination.contaminated_passages(frame(spark, rows), benchmark)
+        assert found.schema["item_id"].dataType == benchmark.schema["item_id"].dataType
+        places = {(r["doc_id"], int(r["item_id"]), r["score"], r["first_word"], r["last_word"]) for r in found.collect()}
+        assert places == {(1, 7, 1.0, 1, 3), (1, 11, 1.0, 1, 3), (3, 8, 1.0, 0, 3)}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from walletflow.llm import text as tx
 
 SEED_WORDS = 5
+#: Items of fewer words are common phrases, which prove nothing; those below :data:`SEED_WORDS` are matched whole.
+LEAST_WORDS = 3
 #: Benchmark text compared in one pass over the documents.
 BLOCK_BYTES = 4 << 20
 #: Least alignment score for each word of the item: 1 for a copy, and 0.6 when one word in five is replaced.
@@ -21,22 +23,41 @@ _FILTER_BITS = 22
 
 
 class Items(NamedTuple):
-    """A bounded block of benchmark items, with their seeds sorted by hash."""
+    """A bounded block of benchmark items, with their seeds sorted by hash.
 
-    ids: list
+    ``short`` has the sorted hashes and the items for each number of words too small for a seed.
+    """
+
+    ids: pa.Array
     words: tx.Words
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_at: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _short(words: tx.Words) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    found = {}
+    for size in range(LEAST_WORDS, SEED_WORDS):
+        runs, first = tx.shingles(words, size)
+        row = tx.row_of(words.offsets)[first]
+        whole = np.flatnonzero(np.diff(words.offsets)[row] == size)
+        whole = whole[np.argsort(runs[whole], kind="stable")]
+        if len(whole):
+            found[size] = runs[whole], row[whole]
+    return found
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    id_type = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
+
     def build(ids: list, texts: list[str]) -> Items:
         words = tx.words_of(tx.texts_of(pa.array(texts, pa.string())), lower=True, plain=True)
         seeds, first = tx.shingles(words, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
         row = tx.row_of(words.offsets)[first]
-        return Items(ids, words, seeds[order], row[order], (first - words.offsets[row])[order])
+        places = (first - words.offsets[row])[order]
+        return Items(pa.array(ids, id_type), words, seeds[order], row[order], places, _short(words))
 
     ids, texts, size = [], [], 0
     for item in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
@@ -118,6 +139,21 @@ def _matches(words: tx.Words, items: Items, distinct: np.ndarray) -> Iterator[tu
         yield row, number, score, max(first - begin, 0), last - begin
 
 
+def _short_matches(words: tx.Words, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
+    """Like :func:`_matches`, for items too short for a seed: where each first stands in a text."""
+    for size, (hashes, numbers) in items.short.items():
+        runs, first = tx.shingles(words, size)
+        low, high = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        seen = set()
+        for at in np.flatnonzero(high > low):
+            text = int(np.searchsorted(words.offsets, first[at], "right")) - 1
+            place = int(first[at] - words.offsets[text])
+            for number in numbers[low[at] : high[at]].tolist():
+                if (text, number) not in seen:
+                    seen.add((text, number))
+                    yield text, number, 1.0, place, place + size - 1
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents hold copies of benchmark items, also edited or paraphrased ones.
 
@@ -130,8 +166,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, score (alignment score for each word of the item,
     1 for a copy), first_word and last_word of the best passage, counted from 0
-    in the document. Null and empty texts match nothing; items of under
-    :data:`SEED_WORDS` words have no seed and are not searched. Repeated
+    in the document. Null and empty texts match nothing. Items of under
+    :data:`SEED_WORDS` words have no seed and are found as whole copies only;
+    those of under :data:`LEAST_WORDS` words are not searched. Repeated
     documents and items each give their rows. Other columns are not read.
     """
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
@@ -143,11 +180,13 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tx.slices(batches):
                 words = tx.words_of(tx.texts_of(batch.column("text")), lower=True, plain=True)
-                found = list(_matches(words, block, distinct))
+                found = [*_short_matches(words, block)]
+                if len(distinct):
+                    found += _matches(words, block, distinct)
                 if found:
                     rows, numbers, scores, first, last = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(rows)), pa.array([block.ids[n] for n in numbers])]
+                        [batch.column("doc_id").take(pa.array(rows)), block.ids.take(pa.array(numbers))]
                         + [pa.array(scores, pa.float64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
                         names=["doc_id", "item_id", "score", "first_word", "last_word"],
                     )
@@ -156,6 +195,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = []
     for items in _blocks(benchmark):
-        if len(items.seeds):
+        if len(items.seeds) or items.short:
             found.append(search(items))
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
