@@ -23,6 +23,8 @@ MOST_BITS = 36
 #: Groups are worked on in so many buckets for each shuffle partition, which bounds what a task holds.
 BUCKETS = 8
 _SLOTS = 1 << 20
+#: Pairs whose word counts are held at once.
+_PAIRS = 4096
 _ODD = [int(x) | 1 for x in tx.mix(np.arange(max(SAMPLES.values()), dtype=np.uint64), 9)]
 #: For each byte, its bits in eight bytes of their own.
 _BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -227,8 +229,19 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return min(len(a), len(b)) >= similarity * max(len(a), len(b)) - 1e-9 and edit_similarity(a, b) >= similarity
 
 
+def _word_counts(lines: pd.Series) -> np.ndarray:
+    """How many words of each line fall into each of 256 classes."""
+    words = np.frombuffer(b"".join(lines), np.uint32)
+    row = np.repeat(np.arange(len(lines)), lines.str.len().to_numpy(np.int64) // 4)
+    return np.bincount(row << 8 | words & 255, minlength=len(lines) << 8).reshape(-1, 256)
+
+
 def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
-    """:func:`alike` for many pairs of lines, given as the bytes of their 32-bit words."""
+    """:func:`alike` for many pairs of lines, given as the bytes of their 32-bit words.
+
+    An edit changes the counts of at most two classes of words by one, which rules
+    out most unlike pairs.
+    """
     sizes = a.str.len().to_numpy(np.int64) // 4
     result = np.zeros(len(a), bool)
     even = np.flatnonzero((a.str.len() == b.str.len()).to_numpy())
@@ -236,8 +249,12 @@ def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
         same = np.frombuffer(b"".join(a.iloc[even]), np.uint32) == np.frombuffer(b"".join(b.iloc[even]), np.uint32)
         begins = np.cumsum(sizes[even]) - sizes[even]
         result[even] = np.add.reduceat(same, begins, dtype=np.int64) / sizes[even] >= similarity
-    for i in np.flatnonzero(~result):
-        result[i] = alike(np.frombuffer(a.iat[i], np.uint32), np.frombuffer(b.iat[i], np.uint32), similarity)
+    longer = np.maximum(sizes, b.str.len().to_numpy(np.int64) // 4)
+    uneven = np.flatnonzero(~result)
+    for part in np.split(uneven, range(_PAIRS, len(uneven), _PAIRS)):
+        apart = np.abs(_word_counts(a.iloc[part]) - _word_counts(b.iloc[part])).sum(axis=1)
+        for i in part[apart <= 2 * (1 - similarity) * longer[part] + 1e-9]:
+            result[i] = alike(np.frombuffer(a.iat[i], np.uint32), np.frombuffer(b.iat[i], np.uint32), similarity)
     return result
 
 
@@ -280,21 +297,33 @@ def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFram
         .select("key", "leader", "alike", F.when(~F.col("alike"), F.col("words")).alias("words"))
         .checkpoint()
     )
-    again = judged.where("NOT alike").groupBy("leader").applyInArrow(search_again, "key bigint, leader bigint")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    again = (
+        judged.where("NOT alike")
+        .groupBy(F.pmod(F.hash("leader"), F.lit(parts * BUCKETS)))
+        .applyInArrow(search_again, "key bigint, leader bigint")
+    )
     return judged.where("alike").select("key", "leader").union(again)
 
 
 def _alike_among(table: pa.Table, similarity: float) -> pa.Table:
-    """(key, leader) among lines given with their words: the first open line leads those alike, in turns."""
-    keys, words = table.column("key").to_numpy(), table.column("words").to_pandas()
-    open_rows = np.argsort(keys)
+    """(key, leader) among lines that failed with the same leader, given with their words.
+
+    In each turn the first open line of every such group leads, and the lines alike follow it.
+    """
+    group, keys = table.column("leader").to_numpy(), table.column("key").to_numpy()
+    words = table.column("words").to_pandas()
     followers, leaders = [keys[:0]], [keys[:0]]
-    while len(open_rows) > 1:
-        leader, rest = open_rows[0], open_rows[1:]
-        same = all_alike(words.iloc[rest].reset_index(drop=True), pd.Series([words.iat[leader]] * len(rest)), similarity)
-        followers.append(keys[rest[same]])
-        leaders.append(np.full(same.sum(), keys[leader]))
-        open_rows = rest[~same]
+    open_rows = np.lexsort((keys, group))
+    while len(open_rows):
+        new = np.ones(len(open_rows), bool)
+        new[1:] = group[open_rows[1:]] != group[open_rows[:-1]]
+        leader = open_rows[np.flatnonzero(new)[np.cumsum(new) - 1]][~new]
+        open_rows = open_rows[~new]
+        same = all_alike(*(words.iloc[rows].reset_index(drop=True) for rows in (open_rows, leader)), similarity)
+        followers.append(keys[open_rows[same]])
+        leaders.append(keys[leader[same]])
+        open_rows = open_rows[~same]
     return pa.table({"key": np.concatenate(followers), "leader": np.concatenate(leaders)})
 
 
