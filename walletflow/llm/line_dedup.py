@@ -120,6 +120,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _close(sim_a: np.ndarray, sim_b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the SimHashes of each pair of rows differ in at most :data:`MOST_BITS` bits."""
+    return np.bitwise_count(sim_a[rows] ^ sim_a[others]) + np.bitwise_count(sim_b[rows] ^ sim_b[others]) <= MOST_BITS
+
+
 def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Among rows of each run: (leader?, follower rows, their leaders).
 
@@ -135,8 +140,7 @@ def _leaders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         new[1:] = value[open_rows[1:]] != value[open_rows[:-1]]
         leader = open_rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
         leads[leader] = True
-        differ = np.bitwise_count(a[open_rows] ^ a[leader]) + np.bitwise_count(b[open_rows] ^ b[leader])
-        near = differ <= MOST_BITS
+        near = _close(a, b, open_rows, leader)
         link = near & (key[open_rows] != key[leader])
         followers.append(open_rows[link])
         leaders.append(leader[link])
@@ -162,7 +166,7 @@ def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def candidate_links(lines: DataFrame) -> DataFrame:
-    """(key, leader) of lines that were drawn the same run of words and differ in few SimHash bits.
+    """(key, leader, sim_a, sim_b) of lines that were drawn the same run of words and differ in few SimHash bits.
 
     ``lines`` has one row (key, sim_a, sim_b, runs) for each different line. Near
     copies are reduced to one leader within each partition before the shuffle,
@@ -185,7 +189,7 @@ def candidate_links(lines: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(_reduce, _CANDIDATES)
         .where("leader IS NOT NULL")
-        .select("key", "leader")
+        .select("key", "leader", "sim_a", "sim_b")
         .distinct()
     )
 
@@ -294,7 +298,7 @@ def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFram
         links.join(lines, "key")
         .join(other, "leader")
         .withColumn("alike", confirmed("words", "leader_words"))
-        .select("key", "leader", "alike", F.when(~F.col("alike"), F.col("words")).alias("words"))
+        .select("key", "leader", "alike", "sim_a", "sim_b", F.when(~F.col("alike"), F.col("words")).alias("words"))
         .checkpoint()
     )
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -310,8 +314,9 @@ def _alike_among(table: pa.Table, similarity: float) -> pa.Table:
     """(key, leader) among lines that failed with the same leader, given with their words.
 
     In each turn the first open line of every such group leads, and the lines alike follow it.
+    Those with unlike SimHashes are not compared word by word.
     """
-    group, keys = table.column("leader").to_numpy(), table.column("key").to_numpy()
+    group, keys, a, b = (table.column(c).to_numpy() for c in ("leader", "key", "sim_a", "sim_b"))
     words = table.column("words").to_pandas()
     followers, leaders = [keys[:0]], [keys[:0]]
     open_rows = np.lexsort((keys, group))
@@ -320,7 +325,9 @@ def _alike_among(table: pa.Table, similarity: float) -> pa.Table:
         new[1:] = group[open_rows[1:]] != group[open_rows[:-1]]
         leader = open_rows[np.flatnonzero(new)[np.cumsum(new) - 1]][~new]
         open_rows = open_rows[~new]
-        same = all_alike(*(words.iloc[rows].reset_index(drop=True) for rows in (open_rows, leader)), similarity)
+        same = _close(a, b, open_rows, leader)
+        pairs = open_rows[same], leader[same]
+        same[same] = all_alike(*(words.iloc[rows].reset_index(drop=True) for rows in pairs), similarity)
         followers.append(keys[open_rows[same]])
         leaders.append(keys[leader[same]])
         open_rows = open_rows[~same]
