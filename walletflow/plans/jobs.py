@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from walletflow.functions.json_codec import encode_transactions
-from walletflow.operators import insights, reports, topic_health
+from walletflow.operators import history, insights, reports, topic_health
 from walletflow.operators.range_reports import reports_between
 from walletflow.operators.reconciliation import reconcile
 from walletflow.operators.time_dimension import calendar_integrity as _calendar_integrity
@@ -267,6 +267,20 @@ def transaction_versions(spark, tables_dir):
     return topic_health.transaction_versions(checked_messages(transaction_messages(spark, tables_dir)))
 
 
+def fact_history(spark, tables_dir):
+    """Write the history table, every state of every transaction on the topic, and read it back."""
+    periods = history.fact_history(checked_messages(transaction_messages(spark, tables_dir)))
+    wh = fresh_warehouse(spark, "history")
+    wh.create_namespace()
+    periods.write.saveAsTable(f"{wh.database}.fact_history")
+    return wh.table("fact_history")
+
+
+def day_close_restatement(spark, tables_dir):
+    """How late and changed transactions restated each day's completed volume."""
+    return history.day_close_restatement(history.fact_history(checked_messages(transaction_messages(spark, tables_dir))))
+
+
 def warehouse_reconciliation(spark, tables_dir):
     """Transactions whose latest good message is missing from the facts or stored differently."""
     rows = fact_rows(checked_messages(transaction_messages(spark, tables_dir)), run_time_literal(RUN_TIME))
