@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from walletflow.functions.json_codec import encode_transactions
-from walletflow.operators import history, insights, reports, topic_health
+from walletflow.operators import history, insights, reports, risk, topic_health
 from walletflow.operators.range_reports import reports_between
 from walletflow.operators.reconciliation import reconcile
 from walletflow.operators.time_dimension import calendar_integrity as _calendar_integrity
@@ -144,6 +144,11 @@ def top_merchants(spark, tables_dir):
     return insights.top_merchants(facts(spark, tables_dir))
 
 
+def transaction_risk_features(spark, tables_dir):
+    """What the account and the device of every fact did before it."""
+    return risk.transaction_risk_features(facts(spark, tables_dir))
+
+
 def device_sharing_summary(spark, tables_dir):
     return insights.device_sharing_summary(facts(spark, tables_dir))
 
