@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tests.batches import HANDMADE, fresh_warehouse, message_frame, txn
 from tests.helpers import bag, diff
 from walletflow.operators import reports
@@ -10,7 +12,7 @@ from walletflow.plans import jobs, loading
 from walletflow.sources.warehouse import Warehouse
 from walletflow.streaming import by_date
 from walletflow.streaming.archive import archive_stream, archived
-from walletflow.streaming.loads import message_stream
+from walletflow.streaming.loads import ACTIVITY, activities, activity_load, message_stream
 
 
 def put(spark, folder, name, records, **place):
@@ -134,3 +136,49 @@ def test_a_load_from_the_archive_equals_one_from_the_topic(spark, sf001, tmp_pat
     wh = Warehouse.working_copy(spark, sf001, "from-archive")
     loading.quarantine_load(wh, archive, jobs.RUN_TIME)
     assert bag(wh.facts().collect()) == bag(jobs.etl_quarantine_load(spark, sf001).collect())
+
+
+def test_an_activity_batch_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    def activity(key, time):  # made up for the test
+        return {"activity_id": key, "user_id": 1, "activity_time": time}
+
+    folder, progress = str(tmp_path / "dump"), str(tmp_path / "progress")
+    put(spark, folder, "a", [activity("a1", "2024-05-01T08:00:00"), activity("a2", "2024-05-02T08:00:00"), b"made up and broken"])
+    wh = fresh_warehouse(spark, tmp_path)
+    activity_load(wh, stream_of(spark, folder), progress).awaitTermination()
+    before = files_of(wh, ACTIVITY)
+    put(spark, folder, "b", [activity("a2", "2024-05-03T08:00:00"), activity("a3", "2024-05-03T09:00:00")], start_offset=50)
+    activity_load(wh, stream_of(spark, folder), progress).awaitTermination()
+    activity_load(wh, stream_of(spark, folder), str(tmp_path / "again")).awaitTermination()
+    after = files_of(wh, ACTIVITY)
+    assert after["2024-05-01"] and set(after) == {"2024-05-01", "2024-05-03"} and set(before) == {"2024-05-01", "2024-05-02"}
+    assert sorted((r["activity_id"], r["activity_time"].day) for r in activities(wh).collect()) == [("a1", 1), ("a2", 3), ("a3", 3)]
+    assert wh.table("activity_quarantine").count() == 1
+
+
+def batches_of(spark, state):
+    """The micro-batches that the stream of ``state`` has finished."""
+    return [n for n in os.listdir(f"{Warehouse.named(spark, '', state).location}-progress/commits") if n.isdigit()]
+
+
+@pytest.fixture(scope="module")
+def in_files(spark, sf001, tmp_path_factory):
+    """The tables of ``sf001`` with both topics in four files each."""
+    folder = tmp_path_factory.mktemp("in_files")
+    for name in os.listdir(sf001):
+        if name.endswith("_messages.parquet"):
+            spark.read.parquet(f"{sf001}/{name}").repartition(4).write.parquet(f"{folder}/{name}")
+        else:
+            os.symlink(f"{sf001}/{name}", f"{folder}/{name}")
+    return str(folder)
+
+
+WAITING = ["activity_stream_ingest"]
+
+
+@pytest.mark.parametrize("name", WAITING)
+def test_waiting_files_are_loaded_at_once(spark, sf001, in_files, name):
+    state = f"{name}_{os.getpid()}"
+    got, want = getattr(jobs, name)(spark, in_files, state), getattr(jobs, name)(spark, sf001)
+    assert bag(got.drop("etl_updated_at").collect()) == bag(want.drop("etl_updated_at").collect())
+    assert batches_of(spark, state) == ["0"]

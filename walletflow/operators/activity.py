@@ -11,8 +11,8 @@ from walletflow.schemas import ACTIVITY_FIELDS, ACTIVITY_NAMES
 from walletflow.sources.topics import MESSAGE_KEY
 
 
-def checked_activities(messages: DataFrame) -> DataFrame:
-    """Each activity message once, decoded, with ``reasons`` and ``is_bad``.
+def decoded_activities(messages: DataFrame) -> DataFrame:
+    """Activity messages, decoded, with ``reasons`` and ``is_bad``; copies stay.
 
     Bad: unreadable (as for transactions), a missing ``activity_id``,
     ``user_id`` or ``activity_time``, or a time that is not a local ISO
@@ -25,7 +25,12 @@ def checked_activities(messages: DataFrame) -> DataFrame:
     reasons = F.when(F.col("corrupt"), F.array(F.lit("unreadable"))).otherwise(F.array_compact(F.array(*checks)))
     d = d.withColumn("reasons", reasons).withColumn("is_bad", F.size("reasons") > 0)
     d = d.withColumn("activity_time", F.col("__time"))
-    return d.select(*MESSAGE_KEY, "timestamp", "value", *ACTIVITY_NAMES, "reasons", "is_bad").dropDuplicates(MESSAGE_KEY)
+    return d.select(*MESSAGE_KEY, "timestamp", "value", *ACTIVITY_NAMES, "reasons", "is_bad")
+
+
+def checked_activities(messages: DataFrame) -> DataFrame:
+    """Each message of :func:`decoded_activities` once."""
+    return decoded_activities(messages).dropDuplicates(MESSAGE_KEY)
 
 
 def latest_activities(checked: DataFrame) -> DataFrame:
