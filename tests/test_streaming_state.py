@@ -173,7 +173,7 @@ def in_files(spark, sf001, tmp_path_factory):
     return str(folder)
 
 
-WAITING = ["activity_stream_ingest"]
+WAITING = ["activity_stream_ingest", "incremental_etl"]
 
 
 @pytest.mark.parametrize("name", WAITING)
