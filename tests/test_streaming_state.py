@@ -173,7 +173,7 @@ def in_files(spark, sf001, tmp_path_factory):
     return str(folder)
 
 
-WAITING = ["activity_stream_ingest", "incremental_etl", "streaming_daily_volume"]
+WAITING = ["activity_stream_ingest", "incremental_etl", "streaming_daily_volume", "streaming_daily_volume_by_date"]
 
 
 @pytest.mark.parametrize("name", WAITING)
