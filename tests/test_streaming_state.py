@@ -173,7 +173,8 @@ def in_files(spark, sf001, tmp_path_factory):
     return str(folder)
 
 
-WAITING = ["activity_stream_ingest", "incremental_etl", "streaming_daily_volume", "streaming_daily_volume_by_date"]
+WAITING = ["activity_stream_ingest", "incremental_etl", "streaming_daily_volume", "streaming_daily_volume_by_date",
+           "streaming_user_summary"]
 
 
 @pytest.mark.parametrize("name", WAITING)
