@@ -174,7 +174,7 @@ def in_files(spark, sf001, tmp_path_factory):
 
 
 WAITING = ["activity_stream_ingest", "incremental_etl", "streaming_daily_volume", "streaming_daily_volume_by_date",
-           "streaming_user_summary", "streaming_flag_alerts"]
+           "streaming_user_summary", "streaming_flag_alerts", "topic_archive"]
 
 
 @pytest.mark.parametrize("name", WAITING)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from walletflow.sources.topics import MESSAGE_KEY, unique_messages
 from walletflow.sources.warehouse import Warehouse
-from walletflow.streaming.loads import run_stream
+from walletflow.streaming.loads import days, run_stream
 
 ARCHIVE = "topic_archive"
 _COLUMNS = "partition int, `offset` bigint, timestamp timestamp_ntz, key binary, value binary, topic string, arrival_date date"
@@ -26,10 +26,9 @@ def archive_batch(wh: Warehouse, batch: DataFrame) -> None:
     the batch are searched and no state is kept between batches. A batch that is
     replayed after a stop adds what is still missing.
     """
-    new = unique_messages(batch).withColumn("arrival_date", F.to_date("timestamp")).checkpoint()
-    days = [r["arrival_date"] for r in new.select("arrival_date").distinct().collect()]  # calendar days
-    known = wh.table(ARCHIVE).filter(F.col("arrival_date").isin(days)).select(*MESSAGE_KEY)
-    wh.append(ARCHIVE, new.join(known, MESSAGE_KEY, "left_anti").hint("rebalance", "topic", "arrival_date"))
+    dated = batch.withColumn("arrival_date", F.to_date("timestamp"))
+    known = wh.table(ARCHIVE).filter(F.col("arrival_date").isin(list(days(dated, "arrival_date")))).select(*MESSAGE_KEY)
+    wh.append(ARCHIVE, unique_messages(dated).join(known, MESSAGE_KEY, "left_anti").hint("rebalance", "topic", "arrival_date"))
 
 
 def archive_stream(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True):
