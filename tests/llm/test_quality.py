@@ -2,6 +2,7 @@ import random
 import re
 
 from tests.llm.made_up import documents, frame, prose
+from walletflow.llm import quality
 from walletflow.llm.quality import quality_verdicts
 
 
@@ -41,3 +42,11 @@ def test_foreign_text_is_rejected_and_clean_text_kept(spark):
 def test_empty_table(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert quality_verdicts(frame(spark, documents()).limit(0), labels).count() == 0
+
+
+def test_all_trusted_documents_are_used(spark, monkeypatch):
+    taught, whole = [], quality.log_ratios
+    monkeypatch.setattr(quality, "log_ratios", lambda docs: taught.append(docs.where("trusted").count()) or whole(docs))
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'too short' AS text")
+    assert quality_verdicts(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")).count() == 50_000
+    assert 24_000 < taught[0] < 26_000

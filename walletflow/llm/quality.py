@@ -13,8 +13,6 @@ from walletflow.llm import text as tx
 
 BUCKETS = 1 << 18
 SEGMENTS = 16
-#: At most so many trusted documents teach the target model, and as many more set the limits.
-TRUSTED_SAMPLE = 20_000
 #: Share of trusted documents that each of the two limits may cost.
 TRUSTED_LOSS = 0.002
 #: Weight of the raw corpus in the target model, in n-grams of each bucket.
@@ -131,11 +129,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` (doc_id, quality, toxic) names trusted documents: quality 1 and
     toxic 0. Two multinomials over hashed words and word pairs are counted, one
-    over all documents and one over a bounded sample of trusted ones. A
+    over all documents and one over one half of all trusted ones. A
     document's ``log_ratio`` is the mean of log(trusted / raw) over its n-grams,
     and ``foreign_share`` the share of its words that trusted text hardly has.
-    The limits are quantiles over a second bounded sample of trusted documents,
-    so the same tables always give the same verdicts.
+    The limits are exact quantiles over the other half, which the model has not
+    seen. Ids decide the half, so the same tables always give the same verdicts.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or more than half of them in
@@ -145,12 +143,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = labels.where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("__trusted_id")).distinct()
     half = F.pmod(F.xxhash64("__trusted_id", F.lit(7)), F.lit(2))
-    order = F.xxhash64("__trusted_id")
-    taught = trusted.where(half == 0).orderBy(order, "__trusted_id").limit(TRUSTED_SAMPLE)
-    held_out = trusted.where(half == 1).orderBy(order, "__trusted_id").limit(TRUSTED_SAMPLE)
+    taught, held_out = trusted.where(half == 0), trusted.where(half == 1)
 
     texts = docs.select("doc_id", "text")
-    marked = texts.join(F.broadcast(taught), F.col("doc_id") == F.col("__trusted_id"), "left")
+    marked = texts.join(taught, F.col("doc_id") == F.col("__trusted_id"), "left")
     ratios = log_ratios(marked.select("text", F.col("__trusted_id").isNotNull().alias("trusted")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +161,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     limits = (
         scored.where(~failed)
-        .join(F.broadcast(held_out), F.col("doc_id") == F.col("__trusted_id"), "left_semi")
+        .join(held_out, F.col("doc_id") == F.col("__trusted_id"), "left_semi")
         .agg(
             F.percentile("log_ratio", F.lit(TRUSTED_LOSS)).alias("least"),
             F.percentile("foreign_share", F.lit(1 - TRUSTED_LOSS)).alias("most"),
