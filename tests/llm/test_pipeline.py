@@ -2,6 +2,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.made_up import documents, prose
+from walletflow.llm import quality
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -34,3 +35,12 @@ def test_documents_that_are_80_percent_alike_count_as_near_duplicates(spark, tmp
     docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows], COLUMNS)
     kept = corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).select("doc_id").collect()
     assert sorted(r["doc_id"] for r in kept) == list(range(0, 20, 2))
+
+
+def test_the_quality_stage_learns_from_all_trusted_documents(spark, tmp_path, monkeypatch):
+    taught, whole = [], quality.log_ratios
+    monkeypatch.setattr(quality, "log_ratios", lambda docs: taught.append(docs.where("trusted").count()) or whole(docs))
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'too short' AS text")
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.quality_rules(spark, docs, str(tmp_path)).count() == 0
+    assert 24_000 < taught[0] < 26_000
