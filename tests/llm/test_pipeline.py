@@ -43,4 +43,4 @@ def test_the_quality_stage_learns_from_all_trusted_documents(spark, tmp_path, mo
     docs = spark.range(50_000).selectExpr("id AS doc_id", "'too short' AS text")
     docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.quality_rules(spark, docs, str(tmp_path)).count() == 0
-    assert 24_000 < taught[0] < 26_000
+    assert taught == [50_000]

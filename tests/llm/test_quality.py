@@ -1,8 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from tests.llm.made_up import documents, frame, prose
 from walletflow.llm import quality
+from walletflow.llm import text as tx
 from walletflow.llm.quality import quality_verdicts
 
 
@@ -49,4 +53,18 @@ def test_all_trusted_documents_are_used(spark, monkeypatch):
     monkeypatch.setattr(quality, "log_ratios", lambda docs: taught.append(docs.where("trusted").count()) or whole(docs))
     docs = spark.range(50_000).selectExpr("id AS doc_id", "'too short' AS text")
     assert quality_verdicts(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")).count() == 50_000
-    assert 24_000 < taught[0] < 26_000
+    assert taught == [50_000]
+
+
+def test_a_trusted_document_is_measured_as_if_it_had_not_taught_the_model(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 300)) for i in range(40)]
+    docs = frame(spark, rows)
+    ratios, target = quality.log_ratios(docs.selectExpr("text", "doc_id < 20 AS trusted"))
+    _, others = quality.log_ratios(docs.selectExpr("text", "doc_id BETWEEN 1 AND 19 AS trusted"))
+    found = quality.measure(tx.texts_of(pa.array([rows[0][1]])), ratios, target)
+    shifted = ratios + np.log((others + quality.PRIOR) / (target + quality.PRIOR))
+    expected = quality.measure(tx.texts_of(pa.array([rows[0][1]])), shifted, others)
+    assert np.isclose(found["unseen_log_ratio"][0], expected["log_ratio"][0])
+    assert found["unseen_foreign_share"][0] == expected["foreign_share"][0]
+    assert found["unseen_log_ratio"][0] < found["log_ratio"][0]

@@ -26,7 +26,7 @@ _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "log_ratio double, foreign_share double"
+    "log_ratio double, foreign_share double, unseen_log_ratio double, unseen_foreign_share double"
 )
 
 
@@ -59,8 +59,8 @@ def _add_counts(table: pa.Table) -> pa.Table:
     return pa.table({"segment": table.column("segment")[:1], "counts": tx.binary_column([total])})
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """log(target / raw) of every n-gram bucket, from (text, trusted) over all documents.
+def log_ratios(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """log(target / raw) of every n-gram bucket and its trusted count, from (text, trusted) over all documents.
 
     The two multinomials have :data:`BUCKETS` entries whatever the corpus size.
     """
@@ -68,10 +68,10 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     sums = docs.select("text", "trusted").mapInArrow(_count_ngrams, schema).groupBy("segment").applyInArrow(_add_counts, schema)
     parts = [np.frombuffer(r["counts"], np.int64).reshape(2, -1) for r in sums.orderBy("segment").collect()]
     if not parts:
-        return np.zeros(BUCKETS, np.float32)
+        return np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS)
     raw, target = np.concatenate(parts, axis=1).astype(float)
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32)
+    return np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32), target
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -91,7 +91,15 @@ def _repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return again, later
 
 
-def measure(texts: tx.Texts, ratios: np.ndarray) -> dict[str, np.ndarray]:
+def _unseen(ratios: np.ndarray, target: np.ndarray, grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ratio of each n-gram if its own text had not taught the model."""
+    _, same, counts = np.unique(rows * BUCKETS + grams, return_inverse=True, return_counts=True)
+    # A text that taught nothing may have more of an n-gram than all trusted ones.
+    others = np.maximum(target[grams] - counts[same], 0)
+    return ratios[grams] + np.log((others + PRIOR) / (target[grams] + PRIOR))
+
+
+def measure(texts: tx.Texts, ratios: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """All measures of :data:`MEASURES` for each text."""
     data, offsets = texts
     words = tx.words_of(texts)
@@ -111,7 +119,8 @@ def measure(texts: tx.Texts, ratios: np.ndarray) -> dict[str, np.ndarray]:
 
     single, pairs, first_of_pair = _ngrams(words)
     pair_row = np.searchsorted(first_of_pair, words.offsets)
-    scores = _sums(ratios[single], words.offsets) + _sums(ratios[pairs], pair_row)
+    word_row = tx.row_of(words.offsets)
+    unseen, unseen_pairs = _unseen(ratios, target, single, word_row), _unseen(ratios, target, pairs, word_row[first_of_pair])
     grams = np.maximum(n_words + np.diff(pair_row), 1)
     return {
         "n_words": n_words,
@@ -119,8 +128,10 @@ def measure(texts: tx.Texts, ratios: np.ndarray) -> dict[str, np.ndarray]:
         "n_symbols": _sums(_IS_SYMBOL[data], offsets).astype(np.int64),
         "n_dup_lines": np.bincount(line_row[later], minlength=len(n_words)),
         "n_repeat_words": _sums(covered, words.offsets).astype(np.int64),
-        "log_ratio": scores / grams,
+        "log_ratio": (_sums(ratios[single], words.offsets) + _sums(ratios[pairs], pair_row)) / grams,
         "foreign_share": _sums(ratios[single] < FOREIGN, words.offsets) / np.maximum(n_words, 1),
+        "unseen_log_ratio": (_sums(unseen, words.offsets) + _sums(unseen_pairs, pair_row)) / grams,
+        "unseen_foreign_share": _sums(unseen < FOREIGN, words.offsets) / np.maximum(n_words, 1),
     }
 
 
@@ -129,11 +140,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` (doc_id, quality, toxic) names trusted documents: quality 1 and
     toxic 0. Two multinomials over hashed words and word pairs are counted, one
-    over all documents and one over one half of all trusted ones. A
+    over all documents and one over all trusted ones. A
     document's ``log_ratio`` is the mean of log(trusted / raw) over its n-grams,
     and ``foreign_share`` the share of its words that trusted text hardly has.
-    The limits are exact quantiles over the other half, which the model has not
-    seen. Ids decide the half, so the same tables always give the same verdicts.
+    The limits are exact quantiles over all trusted documents, each measured as
+    if it had not taught the model itself.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or more than half of them in
@@ -142,16 +153,13 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     decide. Other columns are not read; an empty table gives an empty result.
     """
     trusted = labels.where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("__trusted_id")).distinct()
-    half = F.pmod(F.xxhash64("__trusted_id", F.lit(7)), F.lit(2))
-    taught, held_out = trusted.where(half == 0), trusted.where(half == 1)
-
     texts = docs.select("doc_id", "text")
-    marked = texts.join(taught, F.col("doc_id") == F.col("__trusted_id"), "left")
-    ratios = log_ratios(marked.select("text", F.col("__trusted_id").isNotNull().alias("trusted")))
+    marked = texts.join(trusted, F.col("doc_id") == F.col("__trusted_id"), "left")
+    ratios, target = log_ratios(marked.select("text", F.col("__trusted_id").isNotNull().alias("trusted")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
-            found = measure(tx.texts_of(batch.column("text")), ratios)
+            found = measure(tx.texts_of(batch.column("text")), ratios, target)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, found.values())], names=["doc_id", *found]
             )
@@ -161,10 +169,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     limits = (
         scored.where(~failed)
-        .join(held_out, F.col("doc_id") == F.col("__trusted_id"), "left_semi")
+        .join(trusted, F.col("doc_id") == F.col("__trusted_id"), "left_semi")
         .agg(
-            F.percentile("log_ratio", F.lit(TRUSTED_LOSS)).alias("least"),
-            F.percentile("foreign_share", F.lit(1 - TRUSTED_LOSS)).alias("most"),
+            F.percentile("unseen_log_ratio", F.lit(TRUSTED_LOSS)).alias("least"),
+            F.percentile("unseen_foreign_share", F.lit(1 - TRUSTED_LOSS)).alias("most"),
         )
         .first()
     )
