@@ -68,3 +68,11 @@ def test_a_trusted_document_is_measured_as_if_it_had_not_taught_the_model(spark)
     assert np.isclose(found["unseen_log_ratio"][0], expected["log_ratio"][0])
     assert found["unseen_foreign_share"][0] == expected["foreign_share"][0]
     assert found["unseen_log_ratio"][0] < found["log_ratio"][0]
+
+
+def test_trusted_ids_are_not_sent_to_every_task(spark, monkeypatch):
+    plans, whole = [], quality.log_ratios
+    monkeypatch.setattr(quality, "log_ratios", lambda docs: plans.append(docs._jdf.queryExecution().toString()) or whole(docs))
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    quality_verdicts(frame(spark, documents(3)), labels)
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]

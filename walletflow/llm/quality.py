@@ -154,7 +154,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = labels.where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("__trusted_id")).distinct()
     texts = docs.select("doc_id", "text")
-    marked = texts.join(trusted, F.col("doc_id") == F.col("__trusted_id"), "left")
+    # Trusted ids grow with the corpus, so each task gets only those of its own documents.
+    marked = texts.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("__trusted_id"), "left")
     ratios, target = log_ratios(marked.select("text", F.col("__trusted_id").isNotNull().alias("trusted")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
