@@ -9,6 +9,7 @@ import pytest
 
 from tests import plain_rules
 from tests.helpers import bag, diff
+from walletflow.functions.validation import decode_and_check
 from walletflow.plans import jobs
 from walletflow.schemas import FACT_NAMES
 
@@ -72,3 +73,12 @@ def test_json_decode_marks_exactly_unreadable(spark, tables_dir):
     corrupt = {(m["partition"], m["offset"]) for m in messages(tables_dir) if plain_rules.parse(m["value"]) is None}
     got = {(r["partition"], r["offset"]) for r in jobs.json_decode(spark, tables_dir).filter("corrupt").collect()}
     assert got == corrupt
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    messages = spark.read.parquet(f"{sf001}/txn_messages.parquet")
+    assert plan_of(decode_and_check(messages)).count("parseJson(") == 1
