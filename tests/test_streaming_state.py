@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.batches import HANDMADE, fresh_warehouse, message_frame, txn
 from tests.helpers import bag, diff
@@ -12,7 +13,7 @@ from walletflow.plans import jobs, loading
 from walletflow.sources.warehouse import Warehouse
 from walletflow.streaming import by_date
 from walletflow.streaming.archive import archive_stream, archived
-from walletflow.streaming.loads import ACTIVITY, activities, activity_load, message_stream
+from walletflow.streaming.loads import ACTIVITY, activities, activity_load, merged_dates, message_stream
 
 
 def put(spark, folder, name, records, **place):
@@ -183,3 +184,17 @@ def test_waiting_files_are_loaded_at_once(spark, sf001, in_files, name):
     got, want = getattr(jobs, name)(spark, in_files, state), getattr(jobs, name)(spark, sf001)
     assert bag(got.drop("etl_updated_at").collect()) == bag(want.drop("etl_updated_at").collect())
     assert batches_of(spark, state) == ["0"]
+
+
+def test_versions_in_order_are_merged_without_a_join_of_whole_rows(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    started(wh)
+    by_date.load_dates(wh, message_frame(spark, HANDMADE, start_offset=100))
+    stored = wh.table(by_date.DATED_FACTS)
+
+    def written(step):
+        moved = stored.withColumn("offset", F.col("offset") + step).checkpoint()
+        return merged_dates(wh, by_date.DATED_FACTS, moved, "transaction_id", "transaction_date")[1]
+
+    assert "Join" not in written(1)._jdf.queryExecution().toString() and written(1).count() == stored.count() > 0
+    assert written(-1).count() == 0
