@@ -82,3 +82,9 @@ def plan_of(df):
 def test_each_message_is_parsed_once(spark, sf001):
     messages = spark.read.parquet(f"{sf001}/txn_messages.parquet")
     assert plan_of(decode_and_check(messages)).count("parseJson(") == 1
+
+
+def test_rules_are_checked_in_compiled_code(spark, sf001):
+    """Spark does not compile functions that run for each item of an array."""
+    messages = spark.read.parquet(f"{sf001}/txn_messages.parquet")
+    assert "lambda" not in plan_of(decode_and_check(messages))
