@@ -179,7 +179,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     alike = F.lit(True)
     if limits["least"] is not None:
-        alike = (F.col("log_ratio") >= limits["least"]) & (F.col("foreign_share") <= limits["most"])
+        # One foreign word more than trusted texts have is no evidence.
+        alike = (F.col("log_ratio") >= limits["least"]) & (F.col("foreign_share") < limits["most"] + 1.5 / F.col("n_words"))
     return scored.select(
         "doc_id",
         "n_words",
