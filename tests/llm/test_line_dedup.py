@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from tests.llm.made_up import documents, frame
-from walletflow.llm.line_dedup import alike, all_alike, dedup_lines, edit_similarity, sim_hashes
+from walletflow.llm.line_dedup import alike, all_alike, dedup_lines, edit_similarity, lines_that_meet, signed_lines, sim_hashes
 from walletflow.llm.text import mix
 
 
@@ -113,5 +113,15 @@ def test_lines_unlike_their_leader_still_find_each_other(spark):
     assert sum(found[3 * i + 1] for i in range(100)) >= 97
 
 
+def test_only_lines_that_share_a_run_are_sent_to_be_compared(spark):
+    """Made-up lines: 200 that have no word in common, and three that differ in their last word."""
+    rows = [(i, " ".join(f"own{i}x{j}" for j in range(12))) for i in range(200)]
+    assert lines_that_meet(*signed_lines(frame(spark, rows))).count() == 0
+    near = [(300 + i, " ".join([*(f"common{j}" for j in range(12)), f"end{i}"])) for i in range(3)]
+    found = lines_that_meet(*signed_lines(frame(spark, rows + near)))
+    nodes = found.select("key").union(found.where("leader IS NOT NULL").select("leader"))
+    assert nodes.distinct().count() == 3
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, documents()).limit(0)).count() == 0

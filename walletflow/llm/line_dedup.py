@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from walletflow.llm import text as tx
+from walletflow.llm.blocks import joined, member, shared_keys, short
 from walletflow.operators.components import connected_components
 
 #: Lines of fewer words are left alone.
@@ -22,10 +23,13 @@ SAMPLES = {2: 6, 3: 3}
 MOST_BITS = 36
 #: Groups are worked on in so many buckets for each shuffle partition, which bounds what a task holds.
 BUCKETS = 8
-_SLOTS = 1 << 20
+#: Least and most bits of a slot number in the filter of needed lines; it takes 32 MB at most.
+_SLOT_BITS = 20, 28
 #: Pairs whose word counts are held at once.
 _PAIRS = 4096
 _ODD = [int(x) | 1 for x in tx.mix(np.arange(max(SAMPLES.values()), dtype=np.uint64), 9)]
+#: What a line is looked up and compared by.
+_LINE = np.dtype([("key", "i8"), ("sim_a", "i8"), ("sim_b", "i8"), ("runs", "u4", sum(SAMPLES.values()))])
 #: For each byte, its bits in eight bytes of their own.
 _BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
@@ -105,19 +109,37 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in tx.slices(batches):
-        words, rows, number, first, last = _lines(batch)
-        keys = _keys(words, first, last)
-        _, once, same = np.unique(keys, return_index=True, return_inverse=True)
-        sims = sim_hashes(words.hashes, first[once], last[once])[same]
-        runs = sampled_runs(words, first[once], last[once])[same]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows)), pa.array(number), pa.array(keys)]
-            + [pa.array(np.ascontiguousarray(s)) for s in sims.T]
-            + [tx.list_column(runs.ravel(), np.arange(len(runs) + 1) * runs.shape[1])],
-            names=["doc_id", "line", "key", "sim_a", "sim_b", "runs"],
-        )
+def signed_lines(docs: DataFrame) -> tuple[DataFrame, int]:
+    """(block, lines) with all different lines, dealt into blocks by their key, and the number of blocks.
+
+    A line that several slices of the input have comes once from each of them.
+    """
+    count = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches):
+            words, _, _, first, last = _lines(batch)
+            keys, once = np.unique(_keys(words, first, last), return_index=True)
+            lines = np.zeros(len(keys), _LINE)
+            lines["key"], lines["runs"] = keys, sampled_runs(words, first[once], last[once]).view(np.uint32)
+            lines["sim_a"], lines["sim_b"] = sim_hashes(words.hashes, first[once], last[once]).T
+            block = keys.view(np.uint64) % np.uint64(count)
+            order = np.argsort(block, kind="stable")
+            blocks, edges = np.unique(block[order], return_index=True)
+            parts = np.split(lines[order], edges[1:]) if len(blocks) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks.astype(np.int32)), tx.binary_column(parts)], names=["block", "lines"]
+            )
+
+    return docs.select("text").mapInArrow(sign, "block int, lines binary"), count
+
+
+def _different(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different lines of a block, and the runs each was drawn: which draw, and the run's name."""
+    lines = joined(block.column("lines"), _LINE)
+    lines = lines[np.unique(lines["key"], return_index=True)[1]]
+    draw = np.arange(lines["runs"].shape[1], dtype=np.uint64) << np.uint64(32)
+    return lines, lines["runs"] | draw
 
 
 def _close(sim_a: np.ndarray, sim_b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -160,32 +182,37 @@ def _reduce(table: pa.Table) -> pa.Table:
     return pa.concat_tables([table.filter(table.column("leader").is_valid()), links, open_rows.filter(pa.array(leads))])
 
 
-def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _reduce(pa.table(batch)).to_batches()
+def lines_that_meet(lines: DataFrame, count: int) -> DataFrame:
+    """A row for each line and each run it was drawn that another line was drawn too.
 
+    Most runs are drawn by one line only. To find the others, 32 bits of each run
+    are sent; the lines' SimHashes follow for those alone. Near copies are reduced to one
+    leader within each block, so a run that very many near copies share brings few rows.
+    """
+    buckets = np.uint64(count // 2 * BUCKETS)
 
-def candidate_links(lines: DataFrame) -> DataFrame:
-    """(key, leader, sim_a, sim_b) of lines that were drawn the same run of words and differ in few SimHash bits.
+    def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        found, runs = _different(block)
+        return tx.mix(runs.ravel()), np.repeat(np.arange(len(found)), runs.shape[1])
 
-    ``lines`` has one row (key, sim_a, sim_b, runs) for each different line. Near
-    copies are reduced to one leader within each partition before the shuffle,
-    so a run that very many near copies share brings few rows to its task.
-    """
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run = F.shiftleft(F.col("draw").cast("bigint"), 32).bitwiseOR(F.col("name").bitwiseAND(F.lit(0xFFFFFFFF)))
+    def meet(block: pa.Table, keys: pa.Table) -> pa.Table:
+        found, runs = _different(block)
+        mixed = tx.mix(runs.ravel())
+        at = np.flatnonzero(member(short(mixed, count), np.sort(joined(keys.column("keys"), np.uint64))))
+        line = found[at // runs.shape[1]]
+        columns = [(mixed[at] % buckets).astype(np.int32), runs.ravel()[at].view(np.int64)]
+        columns += [np.ascontiguousarray(line[c]) for c in ("key", "sim_a", "sim_b")]
+        names = ["bucket", "run", "key", "sim_a", "sim_b", "leader"]
+        return _reduce(pa.table([*map(pa.array, columns), pa.nulls(len(at), pa.int64())], names=names))
+
+    repeated = shared_keys(lines, count, keys_of)
+    return lines.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(meet, _CANDIDATES)
+
+
+def candidate_links(docs: DataFrame) -> DataFrame:
+    """(key, leader, sim_a, sim_b) of lines that were drawn the same run of words and differ in few SimHash bits."""
     return (
-        lines.select("key", "sim_a", "sim_b", F.posexplode("runs").alias("draw", "name"))
-        .select(run.alias("run"), "key", "sim_a", "sim_b")
-        .select(
-            F.pmod(F.hash("run"), F.lit(parts * BUCKETS)).alias("bucket"),
-            "run",
-            "key",
-            "sim_a",
-            "sim_b",
-            F.lit(None).cast("bigint").alias("leader"),
-        )
-        .mapInArrow(_reduce_batches, _CANDIDATES)
+        lines_that_meet(*signed_lines(docs))
         .groupBy("bucket")
         .applyInArrow(_reduce, _CANDIDATES)
         .where("leader IS NOT NULL")
@@ -262,26 +289,42 @@ def all_alike(a: pd.Series, b: pd.Series, similarity: float) -> np.ndarray:
     return result
 
 
+def _key_filter(keys: DataFrame) -> tuple[np.ndarray, np.uint64]:
+    """A bit for each range of keys that holds one of ``keys``, and by how many bits a key is shifted to find its range.
+
+    There are 16 ranges or more for each key, up to the size that :data:`_SLOT_BITS` allows.
+    """
+    bits = min(max((16 * keys.count()).bit_length(), _SLOT_BITS[0]), _SLOT_BITS[1])
+    slot = F.shiftrightunsigned("key", 64 - bits) + 1
+    parts = (
+        keys.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    )
+    found = np.zeros((1 << bits - 15, 4096), np.uint8)
+    for row in parts.collect():
+        found[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel(), np.uint64(64 - bits)
+
+
 def _confirmed(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """Links between lines that are alike word by word.
 
     Lines that turn out unlike their leader are compared again with each
-    other, until each has followed or led. A bit for each of :data:`_SLOTS` key ranges tells which lines may be needed;
-    only their words are read again and joined, as 32 bits of each word's hash.
+    other, until each has followed or led. Only the words of lines that may be needed are
+    read again and joined, as 32 bits of each word's hash.
     """
-    slot = F.shiftrightunsigned("key", 44)
-    needed = np.zeros(_SLOTS, bool)
-    slots = links.select("key").union(links.select("leader")).select(slot.alias("slot")).distinct()
-    needed[slots.toArrow().column("slot").to_numpy()] = True
+    needed, shift = _key_filter(links.select("key").union(links.select("leader")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
             words, _, _, first, last = _lines(batch)
             keys = _keys(words, first, last)
             _, once = np.unique(keys, return_index=True)
-            once = once[needed[keys[once].view(np.uint64) >> np.uint64(44)]]
-            short = (words.hashes >> np.uint64(32)).astype(np.uint32)
-            found = [short[a:b] for a, b in zip(first[once], last[once], strict=True)]
+            slot = keys[once].view(np.uint64) >> shift
+            once = once[needed[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            brief = (words.hashes >> np.uint64(32)).astype(np.uint32)
+            found = [brief[a:b] for a, b in zip(first[once], last[once], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(keys[once]), tx.binary_column(found)], names=["key", "words"])
 
     lines = docs.select("text").mapInArrow(read, "key bigint, words binary").groupBy("key").agg(F.min("words").alias("words"))
@@ -359,29 +402,20 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    different = (
-        texts.mapInArrow(_signed, f"doc_id {id_type}, line bigint, key bigint, sim_a bigint, sim_b bigint, runs array<int>")
-        .groupBy("key")
-        .agg(
-            F.min(F.struct("doc_id", "line")).alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-            F.min("sim_a").alias("sim_a"),
-            F.min("sim_b").alias("sim_b"),
-            F.min("runs").alias("runs"),
-        )
-        .checkpoint()
-    )
-    links = _confirmed(docs, candidate_links(different).checkpoint(), similarity)
+    links = _confirmed(docs, candidate_links(docs).checkpoint(), similarity)
     groups = connected_components(links, "key", "leader")
+    occurrences = texts.mapInArrow(_occurrences, f"doc_id {id_type}, line bigint, key bigint")
     grouped = (
-        different.join(groups.union(groups.select("root", "root").distinct()), F.col("key") == F.col("node"), "left")
+        occurrences.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .join(groups.union(groups.select("root", "root").distinct()), F.col("key") == F.col("node"), "left")
         .where("copies > 1 OR root IS NOT NULL")
         .select("key", "first", F.coalesce("root", "key").alias("group"))
+        .checkpoint()
     )
     keepers = grouped.groupBy("group").agg(F.min("first").alias("keeper"))
     removed = (
-        texts.mapInArrow(_occurrences, f"doc_id {id_type}, line bigint, key bigint")
-        .join(grouped.join(keepers, "group").select("key", "keeper"), "key")
+        occurrences.join(grouped.join(keepers, "group").select("key", "keeper"), "key")
         .where(F.struct("doc_id", "line") != F.col("keeper"))
         .groupBy(F.col("doc_id").alias("__doc"))
         .agg(F.collect_list("line").alias("__lines"))
