@@ -1,5 +1,7 @@
 import hashlib
 
+import numpy as np
+
 from tests.llm.made_up import documents, frame
 from walletflow.llm import blocks, substring_dedup
 
@@ -29,5 +31,21 @@ def test_removals_equal_a_search_of_every_string(spark, monkeypatch):
     assert sorted((*r[:5], bytes(r[5])) for r in found) == sorted(expected(rows))
 
 
+def test_text_that_only_has_whole_copies_is_not_sorted(monkeypatch):
+    sorted_bytes = []
+    sort = substring_dedup.first_owners
+    monkeypatch.setattr(substring_dedup, "first_owners", lambda data, *rest: sorted_bytes.append(len(data)) or sort(data, *rest))
+    rng = np.random.default_rng(5)
+    copied, shared = (rng.integers(97, 123, size).astype(np.uint8) for size in (90, 60))
+    longer = np.concatenate([shared, rng.integers(97, 123, 5).astype(np.uint8)])
+    pieces = [copied] * 30 + [shared, longer]
+    sizes = np.array([len(p) for p in pieces])
+    anchors = np.array([1] * 30 + [2, 2], np.uint32)
+    found = substring_dedup.repeated_windows(np.concatenate(pieces), sizes, np.arange(32), anchors)
+    expected = [(p, n) for p in range(1, 30) for n in range(41)] + [(31, n) for n in range(11)]
+    assert sorted(zip(*(f.tolist() for f in found), strict=True)) == expected
+    assert sorted_bytes == [60 + 65]
+
+
 def test_empty_table(spark):
     assert substring_dedup.remove_repeated_substrings(frame(spark, documents()).limit(0)).count() == 0

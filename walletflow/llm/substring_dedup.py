@@ -28,6 +28,8 @@ _SHIFT = np.array(
 )
 #: Suffixes sorted at a time.
 RANGE_SUFFIXES = 1 << 18
+#: Texts are searched for anchors in parts of about this size.
+SEARCHED_BYTES = 1 << 16
 
 
 def _cover_ranks(padded: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -95,24 +97,50 @@ def first_owners(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarray) ->
     return result
 
 
-def _anchors(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, key, row) of every 50-byte window: the hash of its anchor and its text."""
+class _Runs(NamedTuple):
+    """Runs of neighbouring 50-byte windows of a text that have one anchor."""
+
+    #: First window of each run, and the one after its last.
+    starts: np.ndarray
+    stops: np.ndarray
+    #: Hash of the anchor.
+    keys: np.ndarray
+    rows: np.ndarray
+
+
+def _anchored_runs(texts: tx.Texts) -> _Runs:
+    """The runs of all texts, which are searched a few at a time, so that little memory is in use at once."""
+    data, offsets = texts
+    part = offsets[:-1] // SEARCHED_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    found = [_Runs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int64)))]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        begin, end = offsets[a], offsets[b]
+        if end - begin >= WINDOW:
+            starts, stops, keys, rows = _runs_of(tx.Texts(data[begin:end], offsets[a : b + 1] - begin))
+            found.append(_Runs(starts + begin, stops + begin, keys, rows + a))
+    return _Runs(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _runs_of(texts: tx.Texts) -> _Runs:
     data, offsets = texts
-    if len(data) < WINDOW:
-        nothing = np.zeros(0, np.int64)
-        return nothing, nothing.astype(np.uint64), nothing
     grams = tx.rolling_hashes(data, _ANCHOR)
     anchor = tx.window_minima(grams, WINDOW - _ANCHOR + 1)
-    rows = tx.row_of(offsets)[: len(anchor)]
-    inside = np.flatnonzero(np.arange(len(anchor)) + WINDOW <= offsets[1:][rows])
-    return inside, grams[anchor[inside]], rows[inside]
+    begins = np.zeros(len(anchor) + 1, bool)
+    begins[0] = begins[-1] = True
+    begins[1:-1] = anchor[1:] != anchor[:-1]
+    begins[np.minimum(offsets, len(anchor))] = True
+    begins[np.clip(offsets[1:] - WINDOW + 1, 0, len(anchor))] = True  # later windows reach into the next text
+    cuts = np.flatnonzero(begins)
+    starts, stops = cuts[:-1], cuts[1:]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    inside = starts + WINDOW <= offsets[rows + 1]
+    return _Runs(starts[inside], stops[inside], grams[anchor[starts[inside]]], rows[inside])
 
 
 def _anchor_keys(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
-    start, keys, rows = _anchors(texts)
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-    return keys[new], rows[new]
+    runs = _anchored_runs(texts)
+    return runs.keys, runs.rows
 
 
 class Pieces(NamedTuple):
@@ -127,14 +155,13 @@ class Pieces(NamedTuple):
 
 
 def _pieces(texts: tx.Texts, repeated: np.ndarray, buckets: int) -> Pieces:
-    start, keys, rows = _anchors(texts)
-    kept = member(short(keys, buckets), np.sort(repeated))
-    start, keys, rows = start[kept], keys[kept], rows[kept]
+    runs = _anchored_runs(texts)
+    kept = member(short(runs.keys, buckets), np.sort(repeated))
+    first, stops, keys, rows = (column[kept] for column in runs)
     new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]) | (first[1:] != stops[:-1])
     begins = np.flatnonzero(new)
-    ends = start[np.append(begins[1:], len(start)) - 1] + WINDOW if len(begins) else begins
-    starts = start[begins]
+    starts, ends = first[begins], stops[np.append(begins[1:], len(keys)) - 1] + WINDOW - 1 if len(begins) else begins
     content = tx.mix(tx.span_hashes(tx.prefix_hashes(texts.data), starts, ends) + (ends - starts).astype(np.uint64))
     _, first, group = np.unique(content, return_index=True, return_inverse=True)
     return Pieces(starts, ends, keys[begins], rows[begins], first[group])
@@ -152,6 +179,32 @@ def _covered(pieces: Pieces, found: np.ndarray, rows: np.ndarray, size: int) ->
     return np.cumsum(change[:-1]) > 0
 
 
+def repeated_windows(
+    data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, number in the piece) of all windows that a piece of a smaller owner has too.
+
+    ``data`` holds the pieces in a row. Only those whose anchor also stands in other
+    text are sorted, one copy of each.
+    """
+    begins = np.cumsum(sizes) - sizes
+    content = tx.span_hashes(tx.prefix_hashes(data), begins, begins + sizes) + sizes.astype(np.uint64)
+    order = np.lexsort((owners, content))
+    new = np.ones(len(order), bool)
+    new[1:] = content[order[1:]] != content[order[:-1]]
+    first = owners[order[new]][np.cumsum(new) - 1] == owners[order]
+    _, anchor, contents = np.unique(anchors[order[new]], return_inverse=True, return_counts=True)
+    differ = (contents > 1)[anchor][np.cumsum(new) - 1]  # else all text at the anchor is the same
+    chosen = order[first & differ]
+    moved = np.zeros(len(sizes), np.int64)
+    moved[chosen] = np.cumsum(sizes[chosen]) - sizes[chosen]
+    piece, nth = _windows(sizes, chosen)
+    text = _gather(data, begins[chosen], begins[chosen] + sizes[chosen])
+    again = first_owners(text, moved[piece] + nth, owners[piece]) < owners[piece]
+    rest, rest_nth = _windows(sizes, order[~first])  # equal to a piece of an earlier document
+    return np.concatenate([piece[again], rest]), np.concatenate([nth[again], rest_nth])
+
+
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Remove every byte inside a 50-byte string that also starts in a document with a smaller doc_id.
 
@@ -197,18 +250,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
         places, sizes = (joined(group.column(c), np.int32).astype(np.int64) for c in ("places", "sizes"))
         owners, anchors = joined(group.column("owners"), np.int64), joined(group.column("anchors"), np.uint32)
         data = joined(group.column("bytes"), np.uint8)
-        begins = np.cumsum(sizes) - sizes
-        content = tx.span_hashes(tx.prefix_hashes(data), begins, begins + sizes) + sizes.astype(np.uint64)
-        order = np.lexsort((owners, content))
-        new = np.ones(len(order), bool)
-        new[1:] = content[order[1:]] != content[order[:-1]]
-        first = owners[order[new]][np.cumsum(new) - 1] == owners[order]
-        _, anchor, contents = np.unique(anchors[order[new]], return_inverse=True, return_counts=True)
-        differ = (contents > 1)[anchor][np.cumsum(new) - 1]  # else all text at the anchor is the same
-        piece, nth = _windows(sizes, order[first & differ])
-        again = first_owners(data, begins[piece] + nth, owners[piece]) < owners[piece]
-        rest, rest_nth = _windows(sizes, order[~first])  # equal to a piece of an earlier document
-        piece, nth = np.concatenate([piece[again], rest]), np.concatenate([nth[again], rest_nth])
+        piece, nth = repeated_windows(data, sizes, owners, anchors)
         row = np.repeat(np.arange(len(group)), [len(p.as_py()) // 4 for p in group.column("places")])[piece]
         by_row = np.argsort(row, kind="stable")
         edges = np.searchsorted(row[by_row], np.arange(1, len(group)))
