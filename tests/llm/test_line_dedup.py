@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from tests.llm.made_up import documents, frame
+from walletflow.llm import line_dedup
 from walletflow.llm.line_dedup import alike, all_alike, dedup_lines, edit_similarity, lines_that_meet, signed_lines, sim_hashes
 from walletflow.llm.text import mix
 
@@ -123,5 +125,23 @@ def test_only_lines_that_share_a_run_are_sent_to_be_compared(spark):
     assert nodes.distinct().count() == 3
 
 
+def test_line_places_are_kept_in_twelve_bytes_each():
+    texts = ["one own line here\nok\nanother own line there", None, "", "short", "One own line, here!"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7, 8, 9, 10, 3], "text": texts})
+    packed = list(line_dedup._packed_occurrences(iter([batch])))
+    assert [(r["doc_id"], len(r["lines"])) for b in packed for r in b.to_pylist()] == [(7, 24), (3, 12)]
+    found = [tuple(r.values()) for b in line_dedup._occurrences(iter(packed)) for r in b.to_pylist()]
+    assert [f[:2] for f in found] == [(7, 0), (7, 2), (3, 0)] and found[0][2] == found[2][2] != found[1][2]
+
+
+def test_lines_are_compared_with_their_leader_and_then_with_each_other():
+    words = np.arange(40, dtype=np.uint32).reshape(4, 10)
+    words[1, :9] = words[0, :9]
+    words[3, :9] = words[2, :9]
+    columns = {"key": [5, 6, 7, 8], "leader": [5] * 4, "sim_a": [0] * 4, "sim_b": [0] * 4, "words": [w.tobytes() for w in words]}
+    found = line_dedup._alike_among(pa.table(columns), 0.8)
+    assert found.to_pydict() == {"key": [6, 8], "leader": [5, 7]}
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, documents()).limit(0)).count() == 0
